@@ -104,6 +104,8 @@ ARTISTS_SPEC = TableSpec("artists", ARTISTS, key=("artist_id",),
 TIME_SPEC = TableSpec("time", TIME, key=("start_time",),
                       sort_by=("start_time",))
 QUARANTINE_SPEC = TableSpec("quarantine", QUARANTINE)
+# Files whose lines an incremental load has already taken in.
+LOADED_FILES_SPEC = TableSpec("loaded_files", _struct(("file_path", S)))
 
 STAR_SPECS = (SONGPLAYS_SPEC, USERS_SPEC, SONGS_SPEC, ARTISTS_SPEC, TIME_SPEC)
 ALL_SPECS = (STAGING_EVENTS_SPEC, STAGING_SONGS_SPEC) + STAR_SPECS
