@@ -8,7 +8,7 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.temporal import (
@@ -20,8 +20,16 @@ from starmart.operators.star import PLAY_PAGE, catalog_match_keys
 from starmart.operators.topk import top_k
 from starmart.sources.landed import LandedSources, user_id_as_int
 
-IS_PLAY = F.col("page") == PLAY_PAGE
-LOGGED_IN = F.col("userId") != ""
+
+
+def is_play() -> Column:
+    """The row is a song play (page exactly 'NextSong')."""
+    return F.col("page") == PLAY_PAGE
+
+
+def logged_in() -> Column:
+    """The row carries a user id ('' means not logged in)."""
+    return F.col("userId") != ""
 
 
 def distinct_lines(log: DataFrame, *cols: str) -> DataFrame:
@@ -35,25 +43,29 @@ def _count(name: str):
 
 # -- log quality -----------------------------------------------------------------------
 
-VALIDATION_RULES = {
-    "play_without_song": IS_PLAY & (F.col("artist").isNull() | F.col("song").isNull()
-                                    | F.col("length").isNull()),
-    "song_without_play": ~IS_PLAY & (F.col("artist").isNotNull() | F.col("song").isNotNull()
-                                     | F.col("length").isNotNull()),
-    "bad_user_id": (F.col("userId") != "") & ~F.col("userId").rlike("^[0-9]{1,10}$"),
-    "anonymous_with_user": F.col("auth").isin("Logged Out", "Guest") & (F.col("userId") != ""),
-    "bad_level": ~F.col("level").isin("free", "paid"),
-    "bad_length": F.col("length").isNotNull() & ~(F.col("length") > 0),
-}
+def validation_rules() -> dict[str, Column]:
+    """The log record rules, each a predicate true on a breaking row."""
+    has_song = [F.col("artist"), F.col("song"), F.col("length")]
+    return {
+        "play_without_song": is_play() & (has_song[0].isNull() | has_song[1].isNull()
+                                          | has_song[2].isNull()),
+        "song_without_play": ~is_play() & (has_song[0].isNotNull() | has_song[1].isNotNull()
+                                           | has_song[2].isNotNull()),
+        "bad_user_id": logged_in() & ~F.col("userId").rlike("^[0-9]{1,10}$"),
+        "anonymous_with_user": F.col("auth").isin("Logged Out", "Guest") & logged_in(),
+        "bad_level": ~F.col("level").isin("free", "paid"),
+        "bad_length": F.col("length").isNotNull() & ~(F.col("length") > 0),
+    }
 
 
 def validate_log_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows breaking each record rule (six rules, repeats included)."""
     log = LandedSources(spark, source_dir).listen_events()
+    rules = validation_rules()
     counts = log.agg(*[F.count_if(F.coalesce(rule, F.lit(False))).cast("bigint").alias(name)
-                       for name, rule in VALIDATION_RULES.items()])
-    pairs = ", ".join(f"'{n}', `{n}`" for n in VALIDATION_RULES)
-    return counts.select(F.expr(f"stack({len(VALIDATION_RULES)}, {pairs}) AS (rule, violations)"))
+                       for name, rule in rules.items()])
+    pairs = ", ".join(f"'{n}', `{n}`" for n in rules)
+    return counts.select(F.expr(f"stack({len(rules)}, {pairs}) AS (rule, violations)"))
 
 
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,7 +91,7 @@ def page_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     log = LandedSources(spark, source_dir).listen_events()
     return log.groupBy("page", "method", "status").agg(
         _count("events"),
-        F.countDistinct(F.when(LOGGED_IN, F.col("userId"))).cast("bigint").alias("users"))
+        F.countDistinct(F.when(logged_in(), F.col("userId"))).cast("bigint").alias("users"))
 
 
 # -- catalog coverage of plays -----------------------------------------------------------
@@ -95,7 +107,7 @@ _KEYS = [("artist", "artist_name"), ("song", "title"), ("length", "duration")]
 def match_rate_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per UTC day: distinct plays, those matching a catalog song, and the share."""
     src = LandedSources(spark, source_dir)
-    lines = distinct_lines(src.listen_events().filter(IS_PLAY), "artist", "song", "length", "ts")
+    lines = distinct_lines(src.listen_events().filter(is_play()), "artist", "song", "length", "ts")
     keys = _catalog_keys(src).withColumn("_hit", F.lit(1))
     joined = balanced_join(lines, keys, _KEYS, "left")
     per_day = joined.groupBy(epoch_ms_to_utc_date("ts").alias("day")).agg(
@@ -106,7 +118,7 @@ def match_rate_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
 def unmatched_songs(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most played (artist, song) pairs that match no catalog song."""
     src = LandedSources(spark, source_dir)
-    plays = src.listen_events().filter(IS_PLAY).select("artist", "song", "length")
+    plays = src.listen_events().filter(is_play()).select("artist", "song", "length")
     # Pre-aggregate identical plays so the join carries one row per play tuple.
     per_tuple = plays.groupBy("artist", "song", "length").agg(_count("n"))
     missing = balanced_join(per_tuple, _catalog_keys(src), _KEYS, "left_anti")
@@ -116,7 +128,7 @@ def unmatched_songs(spark: SparkSession, source_dir: str, k: int = 20) -> DataFr
 
 def monthly_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct users and distinct play lines per (year, month, level)."""
-    log = LandedSources(spark, source_dir).listen_events().filter(IS_PLAY & LOGGED_IN)
+    log = LandedSources(spark, source_dir).listen_events().filter(is_play() & logged_in())
     t = epoch_ms_to_start_time("ts")
     keyed = log.select(F.year(t).cast("int").alias("year"), F.month(t).cast("int").alias("month"),
                        "level", "userId", "file_path", "line_no")
@@ -135,7 +147,7 @@ def session_summary_from(log: DataFrame) -> DataFrame:
         epoch_ms_to_timestamp(F.min("ts")).alias("first_event"),
         epoch_ms_to_timestamp(F.max("ts")).alias("last_event"),
         _count("events"),
-        F.count_if(IS_PLAY).cast("bigint").alias("plays"))
+        F.count_if(is_play()).cast("bigint").alias("plays"))
 
 
 def session_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -162,13 +174,13 @@ def session_length_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def user_first_last_seen(spark: SparkSession, source_dir: str) -> DataFrame:
     """First and last activity, events, plays and sessions per logged-in user."""
-    log = LandedSources(spark, source_dir).listen_events().filter(LOGGED_IN)
+    log = LandedSources(spark, source_dir).listen_events().filter(logged_in())
     lines = distinct_lines(log, "userId", "ts", "page", "sessionId")
     return lines.groupBy(user_id_as_int("userId").alias("user_id")).agg(
         epoch_ms_to_timestamp(F.min("ts")).alias("first_seen"),
         epoch_ms_to_timestamp(F.max("ts")).alias("last_seen"),
         _count("events"),
-        F.count_if(IS_PLAY).cast("bigint").alias("plays"),
+        F.count_if(is_play()).cast("bigint").alias("plays"),
         F.countDistinct("sessionId").cast("bigint").alias("sessions"))
 
 
@@ -176,7 +188,7 @@ _EVENT_ORDER = ["ts", "file_path", "line_no"]
 
 
 def _user_events(log: DataFrame) -> DataFrame:
-    return log.filter(LOGGED_IN).select(user_id_as_int("userId").alias("user_id"),
+    return log.filter(logged_in()).select(user_id_as_int("userId").alias("user_id"),
                                         "ts", "file_path", "line_no", "level")
 
 
@@ -227,7 +239,7 @@ def latest_user_rows(events: DataFrame) -> DataFrame:
 
 
 def user_events_for_merge(log: DataFrame) -> DataFrame:
-    return log.filter(LOGGED_IN).select(
+    return log.filter(logged_in()).select(
         user_id_as_int("userId").alias("user_id"), F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"), "gender", "level", "ts", "file_path", "line_no")
 
