@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.temporal import calendar_parts
 from starmart.operators.joins import balanced_join
 from starmart.operators.topk import top_k
 from starmart.plans.star import StarFrames
@@ -82,21 +83,29 @@ def top_songs(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- the wide star view --------------------------------------------------------------
 
 def star_view_from(songplays: DataFrame, users: DataFrame, songs: DataFrame,
-                   artists: DataFrame, time: DataFrame) -> DataFrame:
+                   artists: DataFrame, time: DataFrame | None = None) -> DataFrame:
     """Each fact row joined to all four dimensions (inner, fanning out).
 
     The fact is the large side and keeps its rows in place: each dimension is
     broadcast when its measured size allows, else joined by a salted shuffle.
+    Without a stored ``time`` table, the time attributes are computed from
+    ``start_time``: the time dimension holds exactly the calendar parts of
+    every fact start time, so the join would match each fact row once with
+    the same values.
     """
     fact = songplays.select("start_time", "user_id", "level", "session_id", "location",
                             "user_agent", "song_id", "artist_id")
-    t = time.select(F.col("start_time").alias("t_start_time"), "hour", "week", "weekday")
     u = users.select(F.col("user_id").alias("u_user_id"), "first_name", "last_name",
                      F.col("level").alias("user_level"))
     s = songs.select(F.col("song_id").alias("s_song_id"), "title", "year", "duration")
     a = artists.select(F.col("artist_id").alias("a_artist_id"),
                        F.col("name").alias("artist_name"))
-    out = balanced_join(fact, t, [("start_time", "t_start_time")])
+    if time is None:
+        parts = calendar_parts("start_time")
+        out = fact.select("*", *[parts[c].alias(c) for c in ("hour", "week", "weekday")])
+    else:
+        t = time.select(F.col("start_time").alias("t_start_time"), "hour", "week", "weekday")
+        out = balanced_join(fact, t, [("start_time", "t_start_time")])
     out = balanced_join(out, u, [("user_id", "u_user_id")])
     out = balanced_join(out, s, [("song_id", "s_song_id")])
     out = balanced_join(out, a, [("artist_id", "a_artist_id")])
@@ -109,7 +118,7 @@ def star_view_from(songplays: DataFrame, users: DataFrame, songs: DataFrame,
 def songplays_star_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """One wide row per fact row and matching dimension rows."""
     star = StarFrames(spark, source_dir)
-    return star_view_from(star.songplays, star.users, star.songs, star.artists, star.time)
+    return star_view_from(star.songplays, star.users, star.songs, star.artists)
 
 
 # -- fact profiles --------------------------------------------------------------------

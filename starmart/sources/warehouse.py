@@ -89,10 +89,20 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
     def create_empty(self, spec: TableSpec) -> None:
-        """Create ``spec`` as an empty table unless it exists."""
-        if not self.exists(spec.name):
-            empty = self.spark.createDataFrame([], spec.schema)
-            self.write(spec, empty, mode="overwrite")
+        """Create ``spec`` as an empty table unless it exists (DDL only)."""
+        if self.exists(spec.name):
+            return
+        path = f"{self.location}/{spec.name}/{uuid.uuid4().hex[:16]}"
+        cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}"
+                         for f in spec.schema.fields)
+        layout = ""
+        if spec.bucket_by:
+            layout = f" CLUSTERED BY ({_quote(spec.bucket_by)})"
+            if spec.sort_by:
+                layout += " SORTED BY (" + ", ".join(_quote(c) for c in spec.sort_by) + ")"
+            layout += f" INTO {self.buckets} BUCKETS"
+        self.spark.sql(f"CREATE TABLE {self.qualified(spec.name)} ({cols}) USING parquet"
+                       f"{layout} LOCATION '{path}'")
 
     def _bucket_count(self, name: str) -> int | None:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
@@ -105,10 +115,13 @@ class Warehouse:
     def _writer(self, spec: TableSpec, df: DataFrame):
         if spec.bucket_by:
             n = self.buckets
+            # Rows of one bucket go to WRITERS_PER_BUCKET tasks, chosen by a
+            # hash of the whole row, so each task writes few bucket files and
+            # a bucket holding a large share of the rows is written in parallel.
             bucket = F.pmod(F.hash(F.col(spec.bucket_by)), F.lit(n))
             spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]),
                             F.lit(WRITERS_PER_BUCKET))
-            laid_out = df.repartitionByRange(n * WRITERS_PER_BUCKET, bucket, spread)
+            laid_out = df.repartition(n * WRITERS_PER_BUCKET, bucket, spread)
             writer = laid_out.write.bucketBy(n, spec.bucket_by)
             if spec.sort_by:
                 writer = writer.sortBy(*spec.sort_by)
@@ -118,9 +131,14 @@ class Warehouse:
             return df.repartitionByRange(*keys).sortWithinPartitions(*keys).write
         return df.write
 
-    def write(self, spec: TableSpec, df: DataFrame, mode: str = "overwrite") -> None:
-        """Write ``df`` as table ``spec.name``; ``mode`` is overwrite or append."""
-        rows = enforce_required(df, spec)
+    def write(self, spec: TableSpec, df: DataFrame, mode: str = "overwrite",
+              check_required: bool = True) -> None:
+        """Write ``df`` as table ``spec.name``; ``mode`` is overwrite or append.
+
+        With ``check_required`` a NULL in a required column fails the write.
+        """
+        rows = enforce_required(df, spec) if check_required else df.select(
+            *[df[f.name].cast(f.dataType).alias(f.name) for f in spec.schema.fields])
         if mode == "append" and self.exists(spec.name):
             self._writer(spec, rows).mode("append").format("parquet") \
                 .saveAsTable(self.qualified(spec.name))
