@@ -184,3 +184,41 @@ def songs_never_played(spark: SparkSession, source_dir: str) -> DataFrame:
     played = star.songplays.select("song_id").filter(F.col("song_id").isNotNull()).distinct()
     per_song = star.songs.groupBy("song_id").agg(F.min("artist_id").alias("artist_id"))
     return per_song.join(played, "song_id", "left_anti")
+
+
+# -- the same reports over the stored star ---------------------------------------------
+
+REPLICA_MAX_BYTES = 64 * 1024 * 1024
+
+
+def top_artists_on(wh, k: int = 8) -> DataFrame:
+    """Top artist names over the stored tables.
+
+    The fact and ``artists`` are bucketed alike on artist_id, so the count per
+    artist id and its join to ``artists`` run without any shuffle.
+    """
+    return top_artists_from(wh.read("songplays"), wh.read("artists"), k)
+
+
+def top_songs_on(wh, k: int = 8, max_bytes: int = REPLICA_MAX_BYTES) -> DataFrame:
+    """Top song titles over the stored tables; ``songs`` is broadcast when its
+    measured size (catalog statistics) is at most ``max_bytes``."""
+    return top_songs_from(wh.read("songplays"), wh.replica("songs", max_bytes), k)
+
+
+def _stored_star(spark: SparkSession, source_dir: str):
+    from starmart.plans.etl import run_warehouse_job
+    from starmart.sources.warehouse import Warehouse
+    wh = Warehouse.fresh(spark)
+    run_warehouse_job(spark, source_dir, wh)
+    return wh
+
+
+def top_artists_stored(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the warehouse job, then report top artists from the stored star."""
+    return top_artists_on(_stored_star(spark, source_dir))
+
+
+def top_songs_stored(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the warehouse job, then report top songs from the stored star."""
+    return top_songs_on(_stored_star(spark, source_dir))
