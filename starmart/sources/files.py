@@ -19,8 +19,7 @@ def read_log_files(spark: SparkSession, prefix: str) -> DataFrame:
     Each file is read whole and split into its lines, which keeps line
     numbers exact; log files are daily files, far below a task's memory.
     """
-    files = (spark.read.option("recursiveFileLookup", "true")
-             .option("wholetext", "true").text(prefix)
+    files = (spark.read.option("recursiveFileLookup", "true").text(prefix, wholetext=True)
              .select(F.col("_metadata.file_path").alias("file_path"),
                      F.col("_metadata.file_modification_time").alias("modified_at"),
                      F.col("value")))
@@ -33,8 +32,7 @@ def read_log_files(spark: SparkSession, prefix: str) -> DataFrame:
 
 def read_song_files(spark: SparkSession, prefix: str) -> DataFrame:
     """One row per song file under ``prefix``: (file_path, modified_at, body)."""
-    return (spark.read.option("recursiveFileLookup", "true")
-            .option("wholetext", "true").text(prefix)
+    return (spark.read.option("recursiveFileLookup", "true").text(prefix, wholetext=True)
             .select(F.col("_metadata.file_path").alias("file_path"),
                     F.col("_metadata.file_modification_time").alias("modified_at"),
                     F.col("value").alias("body")))
