@@ -1,8 +1,10 @@
 """Approximate reports: sketch-based distinct counts, heavy hitters, quantiles.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose
-per-partition sketches merge in the shuffle, so memory per group stays fixed
-however many rows a group holds. Quantiles use Spark's mergeable
+Distinct counts use the HLL sketches of Apache DataSketches
+(``hll_sketch_agg``), whose per-partition sketches merge in the shuffle, so
+memory per group stays fixed however many rows a group holds. Small groups are
+kept as exact hash lists inside the sketch, so small counts come out exact
+rather than off by a collision. Quantiles use Spark's mergeable
 Greenwald-Khanna summaries (``percentile_approx``).
 """
 
@@ -16,26 +18,32 @@ from starmart.operators.star import PLAY_PAGE
 from starmart.plans.star import StarFrames
 from starmart.sources.landed import LandedSources
 
-# Relative standard deviation of the distinct-count sketches: 1%, so a 5%
-# error bound holds at five standard deviations.
-DISTINCT_RSD = 0.01
+# log2 of the sketch size: 2^14 buckets give a relative standard error of
+# about 0.8%, so a 5% error bound holds at six standard errors.
+SKETCH_LG_K = 14
 # Rank accuracy of the quantile summaries: error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
 
 
+def _estimate(column: str):
+    """Sketch-estimated number of distinct non-NULL values of ``column``."""
+    sketch = F.hll_sketch_agg(F.col(column), SKETCH_LG_K)
+    return F.coalesce(F.hll_sketch_estimate(sketch).cast("double"), F.lit(0.0))
+
+
 def approx_distinct_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct listeners per song id of the fact."""
     fact = StarFrames(spark, source_dir).songplays
     return fact.groupBy("song_id").agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("listeners"))
+        _estimate("user_id").alias("listeners"))
 
 
 def approx_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct logged-in users per UTC day over all log events."""
     log = LandedSources(spark, source_dir).listen_events().filter(F.col("userId") != "")
     return log.groupBy(epoch_ms_to_utc_date("ts").alias("day")).agg(
-        F.approx_count_distinct("userId", DISTINCT_RSD).cast("double").alias("users"))
+        _estimate("userId").alias("users"))
 
 
 def approx_top_songs(spark: SparkSession, source_dir: str, share: float = 0.01) -> DataFrame:
