@@ -45,3 +45,28 @@ def value_changes(df: DataFrame, group: str, order: list[str], value: str,
                 .withColumn("previous", F.col("_prev_chunk_last")))
     cols = df.columns + ["previous"]
     return inner.select(*cols).unionByName(boundary.select(*cols))
+
+
+def consecutive_pairs(df: DataFrame, group: str, order: list[str], value: str,
+                      chunk: Column) -> DataFrame:
+    """(value, next_value) for every row and the row after it in its group.
+
+    Rows are ordered within ``group`` by ``order``; ``chunk`` must be
+    non-decreasing in that order. Pairs inside a chunk come from a window over
+    the chunk; the pair across a chunk boundary joins each chunk's last value
+    to the first value of the group's next chunk.
+    """
+    base = df.select(group, *order, value, chunk.alias("_chunk"))
+    in_chunk = Window.partitionBy(group, "_chunk").orderBy(*order)
+    inner = (base.select(F.col(value).alias("value"),
+                         F.lead(value).over(in_chunk).alias("next_value"))
+             .filter(F.col("next_value").isNotNull()))
+    order_struct = F.struct(*[F.col(c) for c in order])
+    ends = base.groupBy(group, "_chunk").agg(
+        F.min_by(F.col(value), order_struct).alias("_first"),
+        F.max_by(F.col(value), order_struct).alias("_last"))
+    across = Window.partitionBy(group).orderBy("_chunk")
+    boundary = (ends.select(F.col("_last").alias("value"),
+                            F.lead("_first").over(across).alias("next_value"))
+                .filter(F.col("next_value").isNotNull()))
+    return inner.unionByName(boundary)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.graph import pagerank
+from starmart.operators.ordered import DEFAULT_CHUNK_MS, consecutive_pairs
 from starmart.operators.star import PLAY_PAGE
 from starmart.sources.landed import LandedSources
 
@@ -22,10 +23,13 @@ def song_transitions(log: DataFrame) -> tuple[DataFrame, DataFrame]:
              .select("file_path", "line_no", "sessionId", "ts", "itemInSession",
                      F.struct("artist", "song").alias("node"))
              .dropDuplicates(["file_path", "line_no"]))
-    w = Window.partitionBy("sessionId").orderBy("ts", "itemInSession", "file_path", "line_no")
-    steps = plays.select(F.col("node").alias("src"), F.lead("node").over(w).alias("dst"))
-    return (steps.filter(F.col("dst").isNotNull()).groupBy("src", "dst")
-            .agg(F.count(F.lit(1)).cast("double").alias("weight"))), plays.select("node")
+    # Sessions are cut into hour chunks so that no task holds a whole long
+    # session; chunk boundaries are stitched by consecutive_pairs.
+    steps = consecutive_pairs(plays, "sessionId", ["ts", "itemInSession", "file_path", "line_no"],
+                              "node", F.floor(F.col("ts") / DEFAULT_CHUNK_MS))
+    edges = (steps.groupBy(F.col("value").alias("src"), F.col("next_value").alias("dst"))
+             .agg(F.count(F.lit(1)).cast("double").alias("weight")))
+    return edges, plays.select("node")
 
 
 def song_transition_rank(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -81,16 +81,25 @@ def ingest_batch(batch: DataFrame, batch_id: int, paths: list[str], staging_path
         good = (classified.filter(F.col("reason").isNull())
                 .select(*LINE_KEY, *STAGING_EVENTS.fieldNames())
                 .dropDuplicates(LINE_KEY))
-        staged = _read_or_none(spark, staging_path)
-        if staged is not None:
-            # Only this batch's files can hold repeats of its lines; a batch
-            # names at most the files of one trigger, so the list is small.
-            files = batch.select("file_path").distinct()
-            earlier = (staged.filter(F.col("batch_id") != batch_id)
-                       .join(F.broadcast(files), "file_path", "left_semi")
-                       .select(*LINE_KEY))
-            good = good.join(earlier, LINE_KEY, "left_anti")
+        # Only earlier deliveries of this batch's files can hold its lines.
+        # A file index (one row per file and batch) names the batches to read,
+        # so the staging scan is pruned to their folders. A batch names at
+        # most the files of one trigger, so the lists stay small.
+        files = batch.select("file_path").distinct()
+        index_path = f"{staging_path}_files"
+        index = _read_or_none(spark, index_path)
+        if index is not None:
+            earlier_batches = [r[0] for r in index.filter(F.col("batch_id") != batch_id)
+                               .join(F.broadcast(files), "file_path", "left_semi")
+                               .select("batch_id").distinct().collect()]
+            if earlier_batches:
+                earlier = (spark.read.parquet(staging_path)
+                           .filter(F.col("batch_id").isin(earlier_batches))
+                           .join(F.broadcast(files), "file_path", "left_semi")
+                           .select(*LINE_KEY))
+                good = good.join(earlier, LINE_KEY, "left_anti")
         _write_batch(good, staging_path, batch_id)
+        _write_batch(files, index_path, batch_id)
     finally:
         batch.unpersist()
 
