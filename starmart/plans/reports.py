@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.temporal import calendar_parts
+from starmart.functions.temporal import (
+    calendar_parts, epoch_ms_to_start_time, epoch_ms_to_timestamp,
+)
 from starmart.operators.joins import balanced_join
 from starmart.operators.topk import top_k
 from starmart.plans.star import StarFrames
@@ -191,6 +193,25 @@ def songs_never_played(spark: SparkSession, source_dir: str) -> DataFrame:
 REPLICA_MAX_BYTES = 64 * 1024 * 1024
 
 
+def plays_per_artist_on(wh) -> DataFrame:
+    """(artist_id, name, plays): fact rows per artist id and name, each fact
+    row counted once per artists row of its id, over the stored, co-bucketed
+    tables (no shuffle for the count or the join)."""
+    per_id = wh.read("songplays").groupBy("artist_id").agg(_count("n"))
+    joined = per_id.join(wh.read("artists").select("artist_id", "name"), "artist_id")
+    return joined.groupBy("artist_id", "name").agg(F.sum("n").cast("bigint").alias("plays"))
+
+
+def plays_per_song_on(wh, max_bytes: int = REPLICA_MAX_BYTES) -> DataFrame:
+    """(song_id, title, plays): fact rows per song id and title, each fact row
+    counted once per songs row of its id; ``songs`` is broadcast when its
+    measured size allows."""
+    per_id = wh.read("songplays").groupBy("song_id").agg(_count("n"))
+    songs = wh.replica("songs", max_bytes).select("song_id", "title")
+    joined = per_id.join(songs, "song_id")
+    return joined.groupBy("song_id", "title").agg(F.sum("n").cast("bigint").alias("plays"))
+
+
 def top_artists_on(wh, k: int = 8) -> DataFrame:
     """Top artist names over the stored tables.
 
@@ -222,3 +243,32 @@ def top_artists_stored(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_songs_stored(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the warehouse job, then report top songs from the stored star."""
     return top_songs_on(_stored_star(spark, source_dir))
+
+
+def plays_per_artist_stored(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the warehouse job, then count plays per artists row from the stored star."""
+    return plays_per_artist_on(_stored_star(spark, source_dir))
+
+
+def plays_per_song_stored(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the warehouse job, then count plays per songs row from the stored star."""
+    return plays_per_song_on(_stored_star(spark, source_dir))
+
+
+# -- event time conversions over the whole log ------------------------------------------------
+
+def event_start_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per log row: its epoch-millisecond ts, the zone-free start time (whole
+    seconds) and the event instant (milliseconds kept)."""
+    log = StarFrames(spark, source_dir).sources.listen_events()
+    return log.select("file_path", "line_no", "ts",
+                      epoch_ms_to_start_time("ts").alias("start_time"),
+                      epoch_ms_to_timestamp("ts").alias("event_time"))
+
+
+def event_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar parts of every distinct start time of the whole log."""
+    log = StarFrames(spark, source_dir).sources.listen_events()
+    starts = log.select(epoch_ms_to_start_time("ts").alias("start_time")).distinct()
+    parts = calendar_parts("start_time")
+    return starts.select("start_time", *[c.alias(n) for n, c in parts.items()])

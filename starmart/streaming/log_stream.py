@@ -170,20 +170,19 @@ SESSION_STATE = T.StructType([
     T.StructField("plays", T.ArrayType(T.LongType()))])
 
 
-def merge_sessions(sessions: pd.DataFrame, gap_ms: int) -> pd.DataFrame:
-    """Merge intervals (start, end, events, plays) whose gap is under ``gap_ms``."""
-    if sessions.empty:
-        return sessions
-    s = sessions.sort_values(["start", "end"], kind="mergesort").reset_index(drop=True)
-    reach = s["end"].cummax().shift(1)
-    new_group = (s["start"] - reach >= gap_ms) | reach.isna()
-    gid = new_group.cumsum()
-    return (s.groupby(gid).agg(start=("start", "min"), end=("end", "max"),
-                               events=("events", "sum"), plays=("plays", "sum"))
-            .reset_index(drop=True))
-
-
 def _session_updates(gap_ms: int, retention_ms: int | None):
+    """The per-user state function. It is self-contained (numpy and pandas
+    only), so Python workers need nothing of this package to run it."""
+
+    def merge(sessions: pd.DataFrame) -> pd.DataFrame:
+        # Merge intervals (start, end, events, plays) whose gap is under gap_ms.
+        s = sessions.sort_values(["start", "end"], kind="mergesort").reset_index(drop=True)
+        reach = s["end"].cummax().shift(1)
+        gid = ((s["start"] - reach >= gap_ms) | reach.isna()).cumsum()
+        return (s.groupby(gid).agg(start=("start", "min"), end=("end", "max"),
+                                   events=("events", "sum"), plays=("plays", "sum"))
+                .reset_index(drop=True))
+
     def update(key, batches, state):
         user = key[0]
         new = pd.concat(list(batches), ignore_index=True)
@@ -198,19 +197,18 @@ def _session_updates(gap_ms: int, retention_ms: int | None):
                                 "plays": np.asarray(plays, dtype="int64")})
         else:
             old = atoms.iloc[0:0]
-        merged = merge_sessions(pd.concat([old, atoms], ignore_index=True), gap_ms)
-        old_keys = set(map(tuple, old[["start", "end", "events", "plays"]].to_numpy()))
-        changed = merged[[tuple(r) not in old_keys
-                          for r in merged[["start", "end", "events", "plays"]].to_numpy()]]
+        merged = merge(pd.concat([old, atoms], ignore_index=True))
+        cols = ["start", "end", "events", "plays"]
+        old_keys = set(map(tuple, old[cols].to_numpy()))
+        changed = merged[[tuple(r) not in old_keys for r in merged[cols].to_numpy()]]
         gone = old[~old["start"].isin(merged["start"])]
         kept = merged
         if retention_ms is not None:
             kept = merged[merged["end"] >= int(merged["end"].max()) - retention_ms]
         state.update((kept["start"].tolist(), kept["end"].tolist(),
                       kept["events"].tolist(), kept["plays"].tolist()))
-        out = pd.concat([
-            changed.assign(deleted=False),
-            gone.assign(deleted=True)], ignore_index=True)
+        out = pd.concat([changed.assign(deleted=False), gone.assign(deleted=True)],
+                        ignore_index=True)
         if not out.empty:
             yield pd.DataFrame({"user_id": user, "session_start": out["start"],
                                 "session_end": out["end"], "events": out["events"],
