@@ -51,7 +51,7 @@ def validation_rules() -> dict[str, Column]:
                                           | has_song[2].isNull()),
         "song_without_play": ~is_play() & (has_song[0].isNotNull() | has_song[1].isNotNull()
                                            | has_song[2].isNotNull()),
-        "bad_user_id": logged_in() & ~F.col("userId").rlike("^[0-9]{1,10}$"),
+        "bad_user_id": logged_in() & ~F.col("userId").rlike(r"\A[0-9]{1,10}\z"),
         "anonymous_with_user": F.col("auth").isin("Logged Out", "Guest") & logged_in(),
         "bad_level": ~F.col("level").isin("free", "paid"),
         "bad_length": F.col("length").isNotNull() & ~(F.col("length") > 0),

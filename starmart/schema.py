@@ -104,6 +104,21 @@ ARTISTS_SPEC = TableSpec("artists", ARTISTS, key=("artist_id",),
 TIME_SPEC = TableSpec("time", TIME, key=("start_time",),
                       sort_by=("start_time",))
 QUARANTINE_SPEC = TableSpec("quarantine", QUARANTINE)
+# Latest attributes per user; the winning event's ts, file and line are kept so
+# that merging batches in any order gives the same rows.
+USERS_CURRENT = _struct(("user_id", I), ("first_name", S), ("last_name", S), ("gender", S),
+                        ("level", S), ("as_of", T.TimestampType()), ("as_of_ts", L),
+                        ("as_of_file", S), ("as_of_line", I))
+USERS_CURRENT_SPEC = TableSpec("users_current", USERS_CURRENT, key=("user_id",),
+                               sort_by=("user_id",))
+# Level runs per user with validity intervals.
+USERS_LEVEL_HISTORY = _struct(("user_id", I), ("level", S),
+                              ("valid_from", T.TimestampType()), ("valid_to", T.TimestampType()))
+USERS_LEVEL_HISTORY_SPEC = TableSpec("users_level_history", USERS_LEVEL_HISTORY,
+                                     key=("user_id", "valid_from"), sort_by=("user_id",))
+# Logged-in events kept for rebuilding level histories.
+USER_EVENTS_SPEC = TableSpec("user_events", _struct(("userId", S), ("ts", L), ("file_path", S),
+                                                    ("line_no", I), ("level", S)))
 # Files whose lines an incremental load has already taken in.
 LOADED_FILES_SPEC = TableSpec("loaded_files", _struct(("file_path", S)))
 

@@ -103,3 +103,21 @@ def test_time_dimension_reads_the_stored_fact(spark):
     fact_times = {r[0] for r in wh.read("songplays").select("start_time").distinct().collect()}
     assert {r.start_time for r in time.collect()} == fact_times
     assert time.filter(F.col("weekday").isNull()).count() == 0
+
+
+def test_user_merges_do_not_depend_on_batches(spark):
+    from starmart.plans.user_tables import (
+        CURRENT_COLUMNS, merge_current_users, merge_level_history,
+    )
+    log = LandedSources(spark, data_dir(SMALL)).listen_events()
+    one = Warehouse.fresh(spark)
+    current_once = _rows(merge_current_users(one, log), CURRENT_COLUMNS)
+    history_once = _rows(merge_level_history(one, log))
+    # Later files first, then the earlier ones: late rows reach the tables last.
+    late_first = Warehouse.fresh(spark)
+    cut = F.col("file_path") >= "log_data/2018/11/2018-11-20"
+    for part in (log.filter(cut), log.filter(~cut)):
+        current = merge_current_users(late_first, part)
+        history = merge_level_history(late_first, part)
+    assert _rows(current, CURRENT_COLUMNS) == current_once
+    assert _rows(history) == history_once
