@@ -7,27 +7,38 @@ folders deep, log files under year and month).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
 def read_log_files(spark: SparkSession, prefix: str) -> DataFrame:
     """One row per text line of every log file under ``prefix``:
-    (file_path, line_no from 1, modified_at, line). Empty trailing lines are
-    skipped.
-
-    Each file is read whole and split into its lines, which keeps line
-    numbers exact; log files are daily files, far below a task's memory.
+    (file_path, line_no from 1, modified_at, line). Blank lines are skipped
+    but keep their numbers.
+
+    Files are read line by line and split like any text input, so one very
+    large file is read by many tasks. A line's number is the number of lines
+    in the file's earlier splits plus its position in its own split: each
+    split is counted once (one row per split, a bounded table that is
+    broadcast), and the file scan is deterministic, so both passes agree.
     """
-    files = (spark.read.option("recursiveFileLookup", "true").text(prefix, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("file_path"),
-                     F.col("_metadata.file_modification_time").alias("modified_at"),
-                     F.col("value")))
-    lines = files.select("file_path", "modified_at",
-                         F.posexplode(F.split(F.col("value"), "\r?\n")).alias("pos", "line"))
-    return (lines.filter(F.col("line") != "")
-            .select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"),
-                    "modified_at", "line"))
+    raw = (spark.read.option("recursiveFileLookup", "true").text(prefix)
+           .select(F.col("_metadata.file_path").alias("file_path"),
+                   F.col("_metadata.file_block_start").alias("_block"),
+                   F.col("_metadata.file_modification_time").alias("modified_at"),
+                   F.col("value").alias("line"),
+                   (F.monotonically_increasing_id()
+                    - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)).alias("_pos")))
+    splits = raw.groupBy("file_path", "_block").agg(F.min("_pos").alias("_first"),
+                                                   F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = splits.select("file_path", "_block", "_first",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    numbered = raw.join(F.broadcast(offsets), ["file_path", "_block"])
+    line_no = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int")
+    return (numbered.filter(F.col("line") != "")
+            .select("file_path", line_no.alias("line_no"), "modified_at", "line"))
 
 
 def read_song_files(spark: SparkSession, prefix: str) -> DataFrame:

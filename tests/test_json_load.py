@@ -107,6 +107,24 @@ def test_round_trip_through_nested_folders(spark, scratch_dir):
     assert len(listed) == 2 and all(r.byte_size > 0 for r in listed)
 
 
+def test_line_numbers_of_a_file_read_in_many_splits(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "split_log", "log_data", "2018", "11")
+    os.makedirs(root)
+    texts = [_line(ts=1541903636100 + i, userId=str(i)) for i in range(300)]
+    texts[17] = ""                                   # a blank line keeps its number
+    with open(os.path.join(root, "2018-11-12-events.json"), "w") as f:
+        f.write("\n".join(texts) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = read_log_files(spark, os.path.join(scratch_dir, "split_log"))
+        assert lines.rdd.getNumPartitions() > 5
+        got = {r.line_no: r.line for r in lines.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = {i + 1: t for i, t in enumerate(texts) if t}
+    assert got == expected
+
+
 def test_song_paths_follow_column_names():
     assert name_paths()[0] == "$['song_id']"
     assert len(name_paths()) == len(STAGING_SONGS.fields)
