@@ -224,11 +224,6 @@ def level_history_from(log: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> Data
                        epoch_ms_to_timestamp(F.lead("ts").over(nxt)).alias("valid_to"))
 
 
-def users_level_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Level history per user as a slowly changing dimension."""
-    return level_history_from(LandedSources(spark, source_dir).listen_events())
-
-
 def latest_user_rows(events: DataFrame) -> DataFrame:
     """One row per user: attributes of the latest event (ts, file_path, line_no)."""
     order = F.struct("ts", "file_path", "line_no")
@@ -242,9 +237,3 @@ def user_events_for_merge(log: DataFrame) -> DataFrame:
     return log.filter(logged_in()).select(
         user_id_as_int("userId").alias("user_id"), F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"), "gender", "level", "ts", "file_path", "line_no")
-
-
-def users_current_level(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per user holding the attributes of the user's latest event."""
-    log = LandedSources(spark, source_dir).listen_events()
-    return latest_user_rows(user_events_for_merge(log))

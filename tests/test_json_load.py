@@ -6,7 +6,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from starmart.schema import LOG_LINES, SONG_FILES, STAGING_EVENTS, STAGING_SONGS, STAGING_EVENTS_SPEC
 from starmart.sources.files import list_files, read_log_files, read_song_files
@@ -128,3 +127,27 @@ def test_line_numbers_of_a_file_read_in_many_splits(spark, scratch_dir):
 def test_song_paths_follow_column_names():
     assert name_paths()[0] == "$['song_id']"
     assert len(name_paths()) == len(STAGING_SONGS.fields)
+
+
+def test_whole_job_from_json_folders(spark, scratch_dir):
+    from starmart.plans.etl import run_from_json
+    root = os.path.join(scratch_dir, "from_json")
+    os.makedirs(os.path.join(root, "log_data", "2018", "11"))
+    os.makedirs(os.path.join(root, "song_data", "A", "B", "C"))
+    lines = [_line(ts=1541903636100 + 1000 * i, userId=str(i % 3 + 1)) for i in range(6)]
+    lines.append(_line(page="Home", artist=None, song=None, length=None))
+    with open(os.path.join(root, "log_data", "2018", "11", "2018-11-11-events.json"), "w") as f:
+        f.write("\n".join(lines) + "\n")
+    with open(os.path.join(root, "song_data", "A", "B", "C", "TRABC1.json"), "w") as f:
+        f.write(json.dumps({"song_id": "SO1", "artist_id": "AR1", "artist_name": "Ana",
+                            "title": "One", "duration": 100.5, "year": 2001, "num_songs": 1,
+                            "artist_location": "", "artist_latitude": None,
+                            "artist_longitude": None}))
+    with open(os.path.join(root, "jsonpaths.json"), "w") as f:
+        json.dump({"jsonpaths": PATHS}, f)
+    wh = Warehouse.fresh(spark)
+    counts = {r.table_name: r.row_count for r in run_from_json(
+        spark, os.path.join(root, "log_data"), os.path.join(root, "song_data"),
+        os.path.join(root, "jsonpaths.json"), wh).collect()}
+    assert counts == {"staging_events": 7, "staging_songs": 1, "songplays": 6, "users": 3,
+                      "songs": 1, "artists": 1, "time": 6}
