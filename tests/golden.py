@@ -1,4 +1,5 @@
-"""A small hand-written catalog and log with the cases the star build must get right."""
+"""A small catalog and log, made up for the tests, with the cases the star build
+must get right. Names, ids and times are invented."""
 
 from __future__ import annotations
 

@@ -18,6 +18,7 @@ PATHS = [f"$['{f.name}']" for f in STAGING_EVENTS.fields]
 
 
 def _line(**values):
+    # A made-up log record; ``...`` as a value drops the key.
     base = {"artist": "Ana", "auth": "Logged In", "firstName": "F", "gender": "F",
             "itemInSession": 0, "lastName": "L", "length": 100.5, "level": "free",
             "location": "Town", "method": "PUT", "page": "NextSong",
