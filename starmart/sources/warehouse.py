@@ -33,6 +33,8 @@ DEFAULT_BUCKETS = 16
 # A hot bucket (one artist may own a large share of all plays) is written by
 # this many tasks instead of one.
 WRITERS_PER_BUCKET = 4
+# Upper bound of in-memory bytes per stored (compressed Parquet) byte.
+EXPANSION = 8
 
 
 def _quote(name: str) -> str:
@@ -147,7 +149,8 @@ class Warehouse:
         else:
             raise ValueError(f"unknown write mode {mode}")
         if spec.replicated:
-            self.spark.sql(f"ANALYZE TABLE {self.qualified(spec.name)} COMPUTE STATISTICS")
+            # File sizes only (no scan): enough to bound the table's size.
+            self.spark.sql(f"ANALYZE TABLE {self.qualified(spec.name)} COMPUTE STATISTICS NOSCAN")
 
     def _publish(self, spec: TableSpec, rows: DataFrame) -> None:
         version = uuid.uuid4().hex[:16]
@@ -174,10 +177,14 @@ class Warehouse:
         return None
 
     def replica(self, name: str, max_bytes: int) -> DataFrame:
-        """Table ``name`` marked for broadcast if its measured size fits."""
+        """Table ``name`` marked for broadcast if its measured size fits.
+
+        The statistics hold compressed file bytes; they are scaled by
+        ``EXPANSION`` to bound the table's size in memory.
+        """
         size = self.size_in_bytes(name)
         df = self.read(name)
-        if size is not None and size <= max_bytes:
+        if size is not None and size * EXPANSION <= max_bytes:
             return F.broadcast(df)
         return df
 
