@@ -136,3 +136,21 @@ def test_multiset_diff(spark):
     got = sorted(tuple(r) for r in multiset_diff(expected, actual, ["a", "b"]).collect())
     assert got == [("extra", "w", 4, 1), ("extra", "y", None, 1),
                    ("missing", "x", 1, 1), ("missing", "z", 3, 1)]
+
+
+def test_consecutive_pairs_match_a_sequential_scan(spark):
+    from starmart.operators.ordered import consecutive_pairs
+    rng = random.Random(5)
+    rows = []
+    for session in range(4):
+        for ts in sorted(rng.sample(range(0, 20_000), 80)):
+            rows.append((session, ts, rng.randrange(3), f"s{rng.randrange(6)}"))
+    df = spark.createDataFrame(rows, "sid int, ts long, item int, node string")
+    got = Counter(map(tuple, consecutive_pairs(df, "sid", ["ts", "item"], "node",
+                                                F.floor(F.col("ts") / 700)).collect()))
+    expected = Counter()
+    for session in range(4):
+        seq = sorted((r for r in rows if r[0] == session), key=lambda r: (r[1], r[2]))
+        for a, b in zip(seq, seq[1:]):
+            expected[(a[3], b[3])] += 1
+    assert got == expected
