@@ -82,9 +82,23 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
-    def read(self, name: str) -> DataFrame:
-        """The current contents of table ``name``."""
-        return self.spark.table(self.qualified(name))
+    def read(self, name: str, bucketed: bool = True) -> DataFrame:
+        """The current contents of table ``name``.
+
+        A bucketed table is read bucket by bucket (one task per bucket), which
+        lets joins and aggregations on the bucket column skip the shuffle. If
+        one key holds a large share of the rows, its bucket is one large task;
+        ``bucketed=False`` reads the same files as plain splittable Parquet
+        instead, for aggregations that pre-aggregate before any shuffle.
+        """
+        if bucketed:
+            return self.spark.table(self.qualified(name))
+        return self.spark.read.parquet(self.current_location(name))
+
+    def current_location(self, name: str) -> str:
+        """The folder holding the current version of table ``name``."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
+        return next(str(r[1]) for r in rows if r[0] == "Location")
 
     def drop(self, name: str) -> None:
         """Remove ``name`` from the catalog; its data folders are left alone."""

@@ -43,6 +43,12 @@ def test_colocated_count_needs_no_shuffle_on_artist(stored):
     assert "hashpartitioning(artist_id" not in text
 
 
+def test_unbucketed_read_splits_the_fact(stored):
+    fact = stored.read("songplays", bucketed=False)
+    assert "Bucketed: true" not in plan(fact.groupBy("artist_id").count())
+    assert fact.count() == stored.read("songplays").count()
+
+
 def test_replicated_songs_are_broadcast(stored):
     assert "BroadcastHashJoin" in plan(reports.top_songs_on(stored))
 
