@@ -1,6 +1,7 @@
 """Dense surrogate keys: number the rows of a DataFrame 0..n-1 without gaps.
 
-The rows are first written to the session's checkpoint folder, which fixes
+The rows are first written to the session's checkpoint folder as Parquet
+(:func:`~starmart.session.materialize`), which fixes
 each partition's content and order, so the numbering is stable even if tasks
 are retried or executors are lost. Each partition then counts its rows, the
 counts become running offsets (one row per partition, broadcast), and every
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.session import checkpoint_dir
+from starmart.session import materialize
 
 
 def with_dense_ids(df: DataFrame, id_col: str, start: int = 0) -> DataFrame:
@@ -21,8 +22,7 @@ def with_dense_ids(df: DataFrame, id_col: str, start: int = 0) -> DataFrame:
 
     The order of the numbers is left open; they are unique and gap-free.
     """
-    checkpoint_dir(df.sparkSession)
-    fixed = df.checkpoint(eager=True)
+    fixed = materialize(df)
     located = fixed.select("*", F.spark_partition_id().alias("_pid"),
                            F.monotonically_increasing_id().alias("_mid"))
     # monotonically_increasing_id puts the partition index in the upper bits

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for. Adaptive execution re-plans joins and
 # aggregations from runtime sizes and splits skewed shuffle partitions; the
@@ -46,3 +48,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the shared checkpoint
+    folder and return it read back.
+
+    This cuts the lineage like ``checkpoint()`` but stores compressed columnar
+    files, and a file scan splits the same way on every read, so row
+    placement is stable across jobs, task retries and lost executors.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
