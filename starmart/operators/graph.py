@@ -2,8 +2,8 @@
 
 Both iterate joins and aggregations until a fixed point. The driver only
 holds loop control (one number per iteration). Each iteration's result is
-written as Parquet to the session's checkpoint folder
-(:func:`~starmart.session.materialize`), which cuts the lineage so plans stay
+checkpointed to the session's checkpoint folder
+(:func:`~starmart.session.fix_small`), which cuts the lineage so plans stay
 small and a lost executor recomputes one iteration, not all.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import materialize
+from starmart.session import fix_small
 
 
 def connected_components(links: DataFrame, node: str, via: str,
@@ -24,12 +24,12 @@ def connected_components(links: DataFrame, node: str, via: str,
     the component, byte order. Works on the bipartite node-via graph, so a
     ``via`` shared by many nodes costs one row per node, never one per pair.
     """
-    edges = materialize(links.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct())
+    edges = fix_small(links.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct())
     labels = edges.select("n").distinct().select("n", F.col("n").alias("g"))
     for _ in range(max_iterations):
         via_label = edges.join(labels, "n").groupBy("v").agg(F.min("g").alias("vg"))
         proposed = edges.join(via_label, "v").groupBy("n").agg(F.min("vg").alias("pg"))
-        updated = materialize(labels.join(proposed, "n", "left")
+        updated = fix_small(labels.join(proposed, "n", "left")
                               .select("n", F.least("g", F.coalesce("pg", "g")).alias("g"),
                                       (F.col("pg") < F.col("g")).alias("_changed")))
         changed = updated.agg(F.count_if("_changed")).first()[0]
@@ -48,15 +48,15 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
     over all nodes; ranks sum to 1. Iterates until the L1 change of the rank
     vector is below ``tolerance``. Output: (node, rank).
     """
-    nodes = materialize(nodes.select("node").distinct())
+    nodes = fix_small(nodes.select("node").distinct())
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    norm = materialize(edges.join(out_w, "src")
+    norm = fix_small(edges.join(out_w, "src")
                        .select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")))
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    ranks = materialize(nodes.join(has_out, "node", "left")
+    ranks = fix_small(nodes.join(has_out, "node", "left")
                         .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"),
                                 F.lit(1.0 / n).alias("rank")))
     dangling = ranks.agg(F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()[0] or 0.0
@@ -64,7 +64,7 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
         contrib = (norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy("dst").agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = materialize(ranks.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
+        new = fix_small(ranks.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
                           .select("node", "has_out",
                                   (F.lit(base) + damping * F.coalesce("c", F.lit(0.0)))
                                   .alias("rank"),

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from starmart.functions.temporal import epoch_ms_to_timestamp
 from starmart.plans.log_reports import level_history_from, user_events_for_merge
 from starmart.schema import USER_EVENTS_SPEC, USERS_CURRENT_SPEC, USERS_LEVEL_HISTORY_SPEC
-from starmart.session import materialize
+from starmart.session import fix_small
 from starmart.sources.landed import LandedSources
 from starmart.sources.warehouse import Warehouse
 
@@ -49,7 +49,7 @@ def merge_current_users(wh: Warehouse, log_batch: DataFrame) -> DataFrame:
     if wh.exists(USERS_CURRENT_SPEC.name):
         stored = wh.read(USERS_CURRENT_SPEC.name).drop("as_of")
         events = stored.unionByName(events)
-    wh.write(USERS_CURRENT_SPEC, materialize(_latest(events)))
+    wh.write(USERS_CURRENT_SPEC, fix_small(_latest(events)))
     return wh.read(USERS_CURRENT_SPEC.name)
 
 
@@ -65,7 +65,7 @@ def merge_level_history(wh: Warehouse, log_batch: DataFrame) -> DataFrame:
         others = wh.read(USERS_LEVEL_HISTORY_SPEC.name).join(
             touched.select(F.col("userId").cast("int").alias("user_id")), "user_id", "left_anti")
         rebuilt = others.unionByName(rebuilt)
-    wh.write(USERS_LEVEL_HISTORY_SPEC, materialize(rebuilt))
+    wh.write(USERS_LEVEL_HISTORY_SPEC, fix_small(rebuilt))
     return wh.read(USERS_LEVEL_HISTORY_SPEC.name)
 
 

@@ -50,6 +50,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def fix_small(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a small result (a dimension, one iteration's graph
+    state) with a reliable checkpoint in the shared checkpoint folder."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet to a new folder under the shared checkpoint
     folder and return it read back.
