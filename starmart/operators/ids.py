@@ -1,12 +1,21 @@
 """Dense surrogate keys: number the rows of a DataFrame 0..n-1 without gaps.
 
-The rows are first written to the session's checkpoint folder as Parquet
-(:func:`~starmart.session.materialize`), which fixes
-each partition's content and order, so the numbering is stable even if tasks
-are retried or executors are lost. Each partition then counts its rows, the
-counts become running offsets (one row per partition, broadcast), and every
-row takes its partition offset plus its position in the partition. No step
-moves all rows through one task.
+Each partition counts its rows, the counts become running offsets (one row
+per partition, broadcast), and every row takes its partition offset plus its
+position in the partition. No step moves all rows through one task, and
+nothing is sorted globally.
+
+The numbering needs each partition to hold the same rows in the same order
+every time it is computed (the counting and the numbering read it twice, and
+tasks may be retried or executors lost). Two ways to get that:
+
+* ``order`` given: the input must come straight out of a hash shuffle (a
+  DISTINCT or GROUP BY), which fixes the set of rows in each partition, and
+  ``order`` must be unique per row; each partition is then sorted by it.
+  Nothing is written.
+* otherwise the rows are first written as Parquet to the shared checkpoint
+  folder (:func:`~starmart.session.materialize`); a file scan splits the same
+  way every time.
 """
 
 from __future__ import annotations
@@ -17,12 +26,16 @@ from pyspark.sql import functions as F
 from starmart.session import materialize
 
 
-def with_dense_ids(df: DataFrame, id_col: str, start: int = 0) -> DataFrame:
+def with_dense_ids(df: DataFrame, id_col: str, start: int = 0,
+                   order: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """``df`` with a BIGINT ``id_col`` numbering its rows from ``start``.
 
     The order of the numbers is left open; they are unique and gap-free.
     """
-    fixed = materialize(df)
+    if order:
+        fixed = df.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
+    else:
+        fixed = materialize(df)
     located = fixed.select("*", F.spark_partition_id().alias("_pid"),
                            F.monotonically_increasing_id().alias("_mid"))
     # monotonically_increasing_id puts the partition index in the upper bits

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.ids import with_dense_ids
 from starmart.plans.star import StarFrames
-from starmart.schema import SONGPLAYS_SPEC, SONGS_SPEC
+from starmart.schema import SONGPLAY_TUPLE, SONGPLAYS_SPEC, SONGS_SPEC
 
 
 def _null_counts(table: str, df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
@@ -48,7 +48,7 @@ def _as_second(c):
 def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key values held by two or more rows of each star table."""
     star = StarFrames(spark, source_dir)
-    fact = with_dense_ids(star.songplays, "songplay_id")
+    fact = with_dense_ids(star.songplays, "songplay_id", order=SONGPLAY_TUPLE)
     parts = [_repeated("songplays", fact, "songplay_id", _as_text),
              _repeated("users", star.users, "user_id", _as_text),
              _repeated("songs", star.songs, "song_id", _as_text),

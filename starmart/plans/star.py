@@ -17,7 +17,7 @@ from starmart.operators.star import (
     artist_rows, song_rows, songplay_rows, time_rows, user_rows,
 )
 from starmart.schema import (
-    ARTISTS_SPEC, SONGPLAYS_SPEC, SONGS_SPEC, TIME_SPEC, USERS_SPEC,
+    ARTISTS_SPEC, SONGPLAY_TUPLE, SONGPLAYS_SPEC, SONGS_SPEC, TIME_SPEC, USERS_SPEC,
 )
 from starmart.sources.landed import LandedSources
 from starmart.sources.warehouse import Warehouse
@@ -73,7 +73,11 @@ def write_songplays(wh: Warehouse, rows: DataFrame, mode: str = "overwrite") ->
     if mode == "append" and wh.exists("songplays"):
         top = wh.read("songplays").agg({"songplay_id": "max"}).first()[0]
         start = 0 if top is None else int(top) + 1
-    wh.write(SONGPLAYS_SPEC, with_dense_ids(rows, "songplay_id", start), mode)
+    # The fact rows come out of a DISTINCT over the eight columns (an appended
+    # batch is then only filtered), so each partition's rows are fixed by the
+    # shuffle and the eight columns, unique per row, fix their order.
+    wh.write(SONGPLAYS_SPEC, with_dense_ids(rows, "songplay_id", start, order=SONGPLAY_TUPLE),
+             mode)
     return start
 
 

@@ -129,6 +129,23 @@ def test_dense_ids_do_not_depend_on_partitioning(spark):
     assert with_dense_ids(empty, "rid").count() == 0
 
 
+def test_dense_ids_over_a_shuffled_fact_without_writing(spark):
+    from starmart.plans.star import StarFrames
+    from starmart.schema import SONGPLAY_TUPLE
+    from tests.conftest import data_dir
+    fact = StarFrames(spark, data_dir("sf0.01")).songplays
+    n = fact.count()
+    for partitions, adaptive in (("8", "true"), ("3", "true"), ("5", "false")):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        try:
+            ids = with_dense_ids(fact, "rid", order=SONGPLAY_TUPLE).select("rid").collect()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+            spark.conf.set("spark.sql.adaptive.enabled", "true")
+        assert sorted(r.rid for r in ids) == list(range(n))
+
+
 def test_multiset_diff(spark):
     schema = "a string, b int"
     expected = spark.createDataFrame([("x", 1), ("x", 1), ("y", None), ("z", 3)], schema)
