@@ -114,3 +114,22 @@ def test_recommendations_are_ranked_catalog_songs(spark):
     assert by_user and all(sorted(x.rank for x in rows) == list(range(1, len(rows) + 1))
                            for rows in by_user.values())
     assert all(r.song_id in catalog and r.played == ((r.user_id, r.song_id) in seen) for r in recs)
+
+
+def test_recommendations_beat_random_on_held_out_plays(spark):
+    from pyspark.sql import functions as F
+
+    from starmart.plans.star import StarFrames
+    star = StarFrames(spark, data_dir("sf0.01"))
+    pairs = (star.songplays.filter(F.col("user_id").isNotNull())
+             .groupBy("user_id", "song_id").agg(F.count(F.lit(1)).alias("plays")))
+    held = F.pmod(F.xxhash64("user_id", "song_id"), F.lit(5)) == 0
+    train, test = pairs.filter(~held), pairs.filter(held).select("user_id", "song_id")
+    k = 10
+    recs = models.recommend_songs(train, star.songs, k).select("user_id", "song_id")
+    hits = recs.join(test, ["user_id", "song_id"]).count()
+    users = test.select("user_id").distinct().count()
+    n_songs = star.songs.select("song_id").distinct().count()
+    # A random top-k list hits about k / n_songs of each user's held-out songs.
+    expected_random = test.count() * k / n_songs
+    assert users > 0 and hits > 3 * expected_random
