@@ -68,9 +68,24 @@ def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 # -- exactly-once ingest -----------------------------------------------------------------
 
+def _register_batch(spark: SparkSession, table: str, staging_path: str, batch_id: int) -> None:
+    """Expose the staging folder as a table partitioned by batch and add this
+    batch's partition to it (a metadata update; idempotent on replay)."""
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in
+                     [T.StructField("file_path", T.StringType()),
+                      T.StructField("line_no", T.IntegerType())] + STAGING_EVENTS.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}, batch_id INT) USING parquet "
+              f"PARTITIONED BY (batch_id) LOCATION '{staging_path}'")
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (batch_id={batch_id})")
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, paths: list[str], staging_path: str,
-                 quarantine_path: str) -> None:
-    """Stage one micro-batch: bad lines to quarantine, new good lines to staging."""
+                 quarantine_path: str, table: str | None = None) -> None:
+    """Stage one micro-batch: bad lines to quarantine, new good lines to staging.
+
+    With ``table`` (a qualified catalog name), the staged batch is also added
+    to that table as a partition.
+    """
     spark = batch.sparkSession
     batch = batch.persist()
     try:
@@ -100,17 +115,20 @@ def ingest_batch(batch: DataFrame, batch_id: int, paths: list[str], staging_path
                 good = good.join(earlier, LINE_KEY, "left_anti")
         _write_batch(good, staging_path, batch_id)
         _write_batch(files, index_path, batch_id)
+        if table:
+            _register_batch(spark, table, staging_path, batch_id)
     finally:
         batch.unpersist()
 
 
 def start_log_ingest(lines: DataFrame, paths: list[str], staging_path: str,
                      quarantine_path: str, checkpoint_location: str,
-                     available_now: bool = True) -> StreamingQuery:
-    """Start the exactly-once staging of a stream of log lines."""
+                     available_now: bool = True, table: str | None = None) -> StreamingQuery:
+    """Start the exactly-once staging of a stream of log lines; with
+    ``table``, every staged batch is appended to that catalog table."""
     writer = (lines.writeStream
               .foreachBatch(lambda df, bid: ingest_batch(df, bid, paths, staging_path,
-                                                         quarantine_path))
+                                                         quarantine_path, table))
               .option("checkpointLocation", checkpoint_location))
     if available_now:
         writer = writer.trigger(availableNow=True)
