@@ -2,8 +2,8 @@
 
 Both iterate joins and aggregations until a fixed point. The driver only
 holds loop control (one number per iteration). Each iteration's result is
-checkpointed to the session's checkpoint folder
-(:func:`~starmart.session.fix_small`), which cuts the lineage so plans stay
+stored in the session's checkpoint folder
+(:func:`~starmart.session.materialize`, :func:`~starmart.session.fix_small`), which cuts the lineage so plans stay
 small and a lost executor recomputes one iteration, not all.
 """
 
@@ -12,31 +12,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import fix_small
+from starmart.session import fix_small, materialize
 
 
-def connected_components(links: DataFrame, node: str, via: str,
-                         max_iterations: int = 1000) -> DataFrame:
+def connected_components(links: DataFrame, node: str, via: str) -> DataFrame:
     """Group nodes linked through shared ``via`` values, transitively.
 
     ``links`` holds (node, via) pairs: two nodes are linked when they share a
     ``via`` value. Output: (node, group_id) with group_id the smallest node of
-    the component, byte order. Works on the bipartite node-via graph, so a
-    ``via`` shared by many nodes costs one row per node, never one per pair.
+    the component (byte order for strings). Works on the bipartite node-via graph,
+    so a ``via`` shared by many nodes costs one row per node, never one per pair.
+
+    Every node points to a parent, at first itself. In each round a node and its
+    parent take over the smallest grandparent seen among the node's neighbours,
+    and pointers jump to the grandparent, so the number of rounds grows with
+    the logarithm of the longest chain. It ends when no pointer changes.
     """
-    edges = fix_small(links.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct())
-    labels = edges.select("n").distinct().select("n", F.col("n").alias("g"))
-    for _ in range(max_iterations):
-        via_label = edges.join(labels, "n").groupBy("v").agg(F.min("g").alias("vg"))
-        proposed = edges.join(via_label, "v").groupBy("n").agg(F.min("vg").alias("pg"))
-        updated = fix_small(labels.join(proposed, "n", "left")
-                              .select("n", F.least("g", F.coalesce("pg", "g")).alias("g"),
-                                      (F.col("pg") < F.col("g")).alias("_changed")))
-        changed = updated.agg(F.count_if("_changed")).first()[0]
-        labels = updated.select("n", "g")
-        if not changed:
-            break
-    return labels.select(F.col("n").alias(node), F.col("g").alias("group_id"))
+    edges = materialize(links.select(F.col(node).alias("n"), F.col(via).alias("v"))
+                             .where("n is not null and v is not null").distinct())
+    labels = (links.select(F.col(node).alias("n")).where("n is not null").distinct()
+              .select("n", F.col("n").alias("p")))
+    while True:
+        parents = labels.select(F.col("n").alias("p"), F.col("p").alias("g"))
+        jumped = labels.join(parents, "p").select("n", "p", "g")
+        via_least = (edges.join(jumped, "n").groupBy("v").agg(F.min("g").alias("least")))
+        offered = (edges.join(via_least, "v").groupBy("n").agg(F.min("least").alias("least")))
+        moves = (jumped.join(offered, "n", "left").select(F.explode(F.array(
+            F.struct("n", F.col("p").alias("old"), F.least("g", F.coalesce("least", "g")).alias("new")),
+            F.struct(F.col("p").alias("n"), F.lit(None).alias("old"), F.coalesce("least", "g").alias("new"))
+        )).alias("m")).select("m.*"))
+        updated = materialize(moves.groupBy("n").agg(F.max("old").alias("old"), F.min("new").alias("p")))
+        labels = updated.select("n", "p")
+        if not updated.where("p < old").limit(1).count():
+            return labels.select(F.col("n").alias(node), F.col("p").alias("group_id"))
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
@@ -74,5 +82,5 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
         ranks = new.select("node", "has_out", "rank")
         dangling = stats[1] or 0.0
         if stats[0] < tolerance:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"PageRank has not converged to {tolerance} in {max_iterations} iterations")
