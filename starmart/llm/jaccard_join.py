@@ -6,8 +6,9 @@ Linked documents are returned as classes (connected components), never as pairs.
 2. A partner must hold nearly all shingles of a document. So a document is alone
    as soon as it has more shingles found nowhere else than it may miss. Counting a
    quarter of the shingle space, the same for all documents, settles most of them.
-3. The rest, with full sets, are ordered from rare to frequent shingles. Linked
-   documents must share one of their few rarest, which gives loose classes.
+3. The same is asked of the rest again, among themselves and for whole sets. What
+   remains has its shingles ordered from rare to frequent. Linked documents must
+   share one of their few rarest, which gives loose classes.
 4. Within a class the token-group matrix decides: similar documents form groups,
    a group keeps the union of its shingles, and a document looks into a group only
    if it shares enough with that union. Whoever is linked already is not compared
@@ -34,7 +35,6 @@ from starmart.operators.graph import connected_components
 from starmart.session import materialize
 
 ZONE_BITS = 2  # shingles whose hash starts with so many zero bits are counted first
-FREQUENT = 100_000  # most frequent shingles whose counts order the others
 BLOCK = 1000  # documents of a class compared in one task, times two
 GROUP = 32  # documents in a group of the token-group matrix
 BROADCAST_ROWS = 2_000_000  # ids sent to all tasks; more are joined by shuffle
@@ -136,27 +136,31 @@ def _suspects(sets: DataFrame, percent: int) -> DataFrame:
 
 def _loose_classes(full: DataFrame, percent: int) -> DataFrame:
     """(doc_id, group_id): classes outside which nothing can be linked."""
-    frequent = sorted(tuple(r) for r in full.select(F.explode("tokens").alias("token"))
-                      .groupBy("token").count().where("count > 2")
-                      .orderBy(F.desc("count"), "token").limit(FREQUENT).collect())
-    known = np.array([t for t, _ in frequent], np.int64)
-    counts = np.array([c for _, c in frequent], np.int64)
-
-    def rarest(doc_id, tokens):
-        out = []
-        for held in tokens:
-            t = np.array(held, np.int64)
-            count = np.zeros(len(t), np.int64)
-            if len(known):
-                at = np.minimum(np.searchsorted(known, t), len(known) - 1)
-                count = np.where(known[at] == t, counts[at], 0)
-            out.append(t[np.lexsort((t, count))][:may_miss(len(t), percent) + 1])
-        return {"doc_id": doc_id, "tokens": out}
-
-    kind = full.schema["doc_id"].dataType.simpleString()
-    rare = materialize(map_rows(full.select("doc_id", "tokens"),
-                                f"doc_id {kind}, tokens array<bigint>", rarest)
-                       .select("doc_id", F.explode("tokens").alias("token")))
+    in_zone = F.col("token").between(0, (1 << (64 - ZONE_BITS)) - 1)
+    # One row for each document with its number of shingles held by no other, and
+    # one for each common shingle of the zone with its number of documents.
+    tally = materialize(
+        full.select("doc_id", F.explode("tokens").alias("token")).groupBy("token")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"))
+        .where((F.col("n") == 1) | in_zone)
+        .groupBy(F.when(F.col("n") == 1, F.col("doc_id")).alias("doc_id"),
+                 F.when(F.col("n") > 1, F.col("token")).alias("token"))
+        .agg(F.sum("n").alias("n")))
+    alone = tally.where("token is null").select("doc_id", F.col("n").alias("alone"))
+    common = tally.where("token is not null").select("token", "n")
+    kept = (full.join(alone, "doc_id", "left")
+            .withColumn("most", F.expr(f"size(tokens) - (size(tokens) * {percent} + 99) div 100"))
+            .where(F.coalesce("alone", F.lit(0)) <= F.col("most")))
+    # Rarest first: shingles of the zone by count, then, where these are too few, others.
+    zone = F.filter("tokens", lambda t: t.between(0, (1 << (64 - ZONE_BITS)) - 1))
+    offered = kept.select("doc_id", "most", F.explode(
+        F.when(F.size(zone) > F.col("most"), zone).otherwise(F.col("tokens"))).alias("token"))
+    order = F.struct(F.when(in_zone, F.coalesce("n", F.lit(1))).otherwise(1 << 40).alias("n"), "token")
+    rare = materialize(
+        offered.join(common, "token", "left").groupBy("doc_id", "most")
+        .agg(F.sort_array(F.collect_list(order)).alias("tokens"))
+        .select("doc_id", F.explode(F.slice("tokens", F.lit(1), (F.col("most") + 1).cast("int"))).alias("t"))
+        .where("t.n > 1").select("doc_id", "t.token"))
     hubs = (rare.groupBy("token").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
             .where("hub < last").select("token", "hub"))
     return connected_components(rare.join(hubs, "token").select("doc_id", "hub"), "doc_id", "hub")
