@@ -71,10 +71,14 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 def fit(counts: np.ndarray, labels: list[str], dim: int = 16, epochs: int = 12,
         rate: float = 0.3, seed: int = 7) -> LanguageModel:
-    """Train on subword counts (texts, BUCKETS) with their language labels."""
+    """Train on subword counts (texts, BUCKETS) with their language labels.
+
+    ``counts`` become shares in place.
+    """
     names = sorted(set(labels))
     rng = np.random.default_rng(seed)
-    x = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    x = counts
+    x /= np.maximum(x.sum(axis=1, keepdims=True), 1)
     y = np.eye(len(names), dtype=np.float32)[np.searchsorted(names, labels)]
     held = rng.random(len(x)) < 0.2
     if held.all() or not held.any():
@@ -108,7 +112,7 @@ def fit(counts: np.ndarray, labels: list[str], dim: int = 16, epochs: int = 12,
 
 
 def train(rows: DataFrame, text_col: str, label_col: str, id_col: str,
-          per_label: int = 500) -> LanguageModel | None:
+          per_label: int = 400) -> LanguageModel | None:
     """Fit a model on about ``per_label`` texts of each language of ``rows``."""
     known = rows.where(F.col(label_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
     sample = labelled_sample(known.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
@@ -116,11 +120,14 @@ def train(rows: DataFrame, text_col: str, label_col: str, id_col: str,
                              "id", "label", per_label)
     found = map_rows(sample.select("text", "label"), "label string, counts binary",
                      lambda text, label: {"label": label, "counts": [
-                         subword_counts(t).astype(np.float32).tobytes() for t in text]}).collect()
+                         np.minimum(subword_counts(t), 65535).astype(np.uint16).tobytes() for t in text]}).collect()
     if not found:
         return None
     found.sort(key=lambda r: (r[0], bytes(r[1])))  # the fit must not depend on row order
-    return fit(np.stack([np.frombuffer(r[1], np.float32) for r in found]), [r[0] for r in found])
+    counts = np.zeros((len(found), BUCKETS), np.float32)
+    for i, r in enumerate(found):
+        counts[i] = np.frombuffer(r[1], np.uint16)
+    return fit(counts, [r[0] for r in found])
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id",

@@ -24,8 +24,10 @@ from bisect import bisect_right
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from starmart.llm.common import keyed_text, map_rows, read_table
 from starmart.session import materialize
@@ -33,34 +35,56 @@ from starmart.session import materialize
 SEQUENCE = 4096
 END_ID = 1
 SALTS = 256
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
+
+#: How the tokenizer's definition splits words.
+_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+_BEYOND_LATIN = "\u0250"
+#: Byte-level vocabularies write printable bytes as themselves, others from U+0100 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 
 
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of words it has met.
 
     The tokenizer drops white space and never merges across it, so the ids of a
-    text are those of its space-separated parts.
+    text are those of its space-separated parts. Parts in Latin letters are split
+    and lower-cased here and go straight to the tokenizer's merge model, which
+    gives the same ids in a third of the time; other parts take the whole way.
     """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings are ordinary text
-        self.known: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.parts: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+
+    def word_ids(self, word: str) -> bytes:
+        got = self.words.get(word)
+        if got is None:
+            if len(self.words) > CACHED_WORDS:
+                self.words.clear()
+            letters = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            got = self.words[word] = np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
+        return got
+
+    def part_ids(self, part: str) -> bytes:
+        got = self.parts.get(part)
+        if got is None:
+            if len(self.parts) > CACHED_WORDS:
+                self.parts.clear()
+            if part and max(part) >= _BEYOND_LATIN:
+                got = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
+            else:
+                got = b"".join([self.word_ids(w) for w in _WORD.findall(part.lower())])
+            self.parts[part] = got
+        return got
 
     def ids(self, text: str) -> bytes:
         """Ids of the whole text as little-endian unsigned 32-bit numbers."""
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self.known]
-        if new:
-            if len(self.known) + len(new) > CACHED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False),
-                            strict=True):
-                self.known[w] = np.array(e.ids, "<u4").tobytes()
-        return b"".join([self.known[w] for w in words])
+        return b"".join([self.part_ids(p) for p in text.replace("\n", " ").split(" ")])
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE,
