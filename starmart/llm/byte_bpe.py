@@ -133,16 +133,25 @@ class Encoder:
         self.pieces = {rank: piece for piece, rank in ranks.items()}
         self.split = regex.compile(PATTERN)
         self.known = known
+        self.rare: dict[str, list[int]] = {}
         self.met: dict[str, tuple[int, str, bytes]] = {}
 
+    def word(self, word: str) -> list[int]:
+        """Ids of one word: sent along, met before, or folded now."""
+        ids = self.known.get(word) or self.rare.get(word)
+        if ids is None:
+            if len(self.rare) > CACHED_WORDS:
+                self.rare.clear()
+            ids = self.rare[word] = fold_merges(word.encode("utf-8", "replace"), self.ranks)
+        return ids
+
     def part(self, text: str) -> tuple[int, str, bytes]:
         """Number of ids, ids as text and decoded bytes of a part of a text."""
         got = self.met.get(text)
         if got is None:
             if len(self.met) > CACHED_WORDS:
                 self.met.clear()
-            ids = [i for word in self.split.findall(text) for i in self.known.get(word)
-                   or fold_merges(word.encode("utf-8", "replace"), self.ranks)]
+            ids = [i for word in self.split.findall(text) for i in self.word(word)]
             got = self.met[text] = (len(ids), " ".join(map(str, ids)), self.decode(ids))
         return got
 

@@ -74,15 +74,16 @@ def fit(x: np.ndarray, y: np.ndarray, dim: int = 4, epochs: int = 30, rate: floa
               rng.normal(0, 0.01, (x.shape[1], dim)).astype(np.float32)]
     seen = [np.full_like(a, 1e-6) for a in layers]
     order = np.arange(len(x))
+    size = min(256, max(16, len(x) // 20))  # small samples still get enough steps
     for _ in range(epochs):
         rng.shuffle(order)
-        for start in range(0, len(order), 256):
-            b = x[order[start:start + 256]]
+        for start in range(0, len(order), size):
+            b = x[order[start:start + size]]
             b = b * (rng.random(b.shape, np.float32) >= dropout)
             base, w, v = layers
             total = b @ v
             logit = base + b @ w + 0.5 * (total ** 2 - b @ (v * v)).sum(axis=1)
-            error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - y[order[start:start + 256]])
+            error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - y[order[start:start + size]])
             error /= len(b)
             steps = [error.sum(keepdims=True), b.T @ error + decay * w,
                      b.T @ (error[:, None] * total) - (b.T @ error)[:, None] * v + decay * v]
