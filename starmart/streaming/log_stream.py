@@ -16,7 +16,7 @@ file is picked up once and the source's checkpoint remembers which.
   and merged-away ones tombstoned in a changelog.
 
 Repeated deliveries of a line are dropped by a state-store deduplication on
-(file_path, line_no) bounded by a watermark on the delivery time.
+(file_path, line_no) that never forgets a line.
 """
 
 from __future__ import annotations
@@ -36,7 +36,6 @@ from starmart.schema import STAGING_EVENTS
 from starmart.sources.json_load import classify
 
 LINE_KEY = ["file_path", "line_no"]
-DEFAULT_REDELIVERY_WINDOW = "7 days"
 SESSION_GAP_MS = 30 * 60 * 1000
 
 
@@ -46,13 +45,14 @@ def classified_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
                     keep=("file_path", "line_no", "modified_at"))
 
 
-def readable_lines(lines: DataFrame, paths: list[str],
-                   redelivery_window: str = DEFAULT_REDELIVERY_WINDOW) -> DataFrame:
-    """Readable lines, each (file_path, line_no) once within the window."""
+def readable_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
+    """Readable lines, each (file_path, line_no) once, however late or often it comes.
+
+    There is no watermark: it would drop the lines of files written long before
+    the newest one. The state store therefore keeps the key of every line.
+    """
     good = classified_lines(lines, paths).filter(F.col("reason").isNull())
-    return (good.withWatermark("modified_at", redelivery_window)
-            .dropDuplicatesWithinWatermark(LINE_KEY)
-            .select(*LINE_KEY, "modified_at", *STAGING_EVENTS.fieldNames()))
+    return good.select(*LINE_KEY, *STAGING_EVENTS.fieldNames()).dropDuplicates(LINE_KEY)
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -148,10 +148,9 @@ def read_staged(spark: SparkSession, staging_path: str) -> DataFrame:
 
 # -- hourly plays ---------------------------------------------------------------------------
 
-def hourly_song_plays(lines: DataFrame, paths: list[str],
-                      redelivery_window: str = DEFAULT_REDELIVERY_WINDOW) -> DataFrame:
+def hourly_song_plays(lines: DataFrame, paths: list[str]) -> DataFrame:
     """Streaming plays per (UTC hour, artist, song); emits updated counts."""
-    plays = readable_lines(lines, paths, redelivery_window).filter(
+    plays = readable_lines(lines, paths).filter(
         (F.col("page") == PLAY_PAGE) & F.col("artist").isNotNull() & F.col("song").isNotNull())
     return plays.groupBy(epoch_ms_to_utc_hour("ts").alias("hour"), "artist", "song").agg(
         F.count(F.lit(1)).cast("bigint").alias("plays"))
@@ -188,7 +187,7 @@ SESSION_STATE = T.StructType([
     T.StructField("plays", T.ArrayType(T.LongType()))])
 
 
-def _session_updates(gap_ms: int, retention_ms: int | None):
+def _session_updates(gap_ms: int):
     """The per-user state function. It is self-contained (numpy and pandas
     only), so Python workers need nothing of this package to run it."""
 
@@ -220,11 +219,8 @@ def _session_updates(gap_ms: int, retention_ms: int | None):
         old_keys = set(map(tuple, old[cols].to_numpy()))
         changed = merged[[tuple(r) not in old_keys for r in merged[cols].to_numpy()]]
         gone = old[~old["start"].isin(merged["start"])]
-        kept = merged
-        if retention_ms is not None:
-            kept = merged[merged["end"] >= int(merged["end"].max()) - retention_ms]
-        state.update((kept["start"].tolist(), kept["end"].tolist(),
-                      kept["events"].tolist(), kept["plays"].tolist()))
+        state.update((merged["start"].tolist(), merged["end"].tolist(),
+                      merged["events"].tolist(), merged["plays"].tolist()))
         out = pd.concat([changed.assign(deleted=False), gone.assign(deleted=True)],
                         ignore_index=True)
         if not out.empty:
@@ -234,25 +230,20 @@ def _session_updates(gap_ms: int, retention_ms: int | None):
     return update
 
 
-def sessionize(lines: DataFrame, paths: list[str], gap_ms: int = SESSION_GAP_MS,
-               retention_ms: int | None = None,
-               redelivery_window: str = DEFAULT_REDELIVERY_WINDOW) -> DataFrame:
+def sessionize(lines: DataFrame, paths: list[str], gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Streaming session changes per user (upserts and tombstones).
 
     A user's state holds one summary row (start, end, events, plays) per
     session, so its size follows the number of sessions (at most one per gap
-    of active time), never the number of lines. With ``retention_ms`` set,
-    sessions ending that long before the user's latest event leave the state;
-    they stay in the output, but lines arriving later than that no longer
-    merge into them. By default every session is kept, so lines arriving
-    weeks late still merge exactly.
+    of active time), never the number of lines. Every session is kept, so lines
+    arriving weeks late still merge exactly.
     """
-    events = (readable_lines(lines, paths, redelivery_window)
+    events = (readable_lines(lines, paths)
               .filter(F.col("userId").isNotNull())
               .select(F.col("userId").alias("user_id"), "ts",
                       (F.col("page") == PLAY_PAGE).alias("is_play")))
     return events.groupBy("user_id").applyInPandasWithState(
-        _session_updates(gap_ms, retention_ms), SESSION_OUT, SESSION_STATE, "update",
+        _session_updates(gap_ms), SESSION_OUT, SESSION_STATE, "update",
         GroupStateTimeout.NoTimeout)
 
 

@@ -45,6 +45,16 @@ def test_value_typing(spark):
     assert got[7].artist is None and got[7].ts is None
 
 
+def test_white_space_and_number_forms(spark):
+    # Made-up forms: white space before the object, exponents, words that casts accept.
+    texts = ["\t\r\n " + _line(), _line().replace('"status": 200', '"status": 1.999e3'),
+             _line(sessionId="7.5"), _line(length="5d"), _line(length="NaN")]
+    lines = _lines(spark, texts)
+    assert [r.status for r in load_log_lines(lines, PATHS, strict=False).collect()] == [200, 1999]
+    assert {(r.line_no, r.reason) for r in bad_log_lines(lines, PATHS).collect()} == {
+        (3, BAD_NUMBER), (4, BAD_NUMBER), (5, BAD_NUMBER)}
+
+
 def test_strict_load_fails_on_bad_rows(spark):
     for bad in ['{"userId": "abc"}', '{"artist": "x", "ts": 15', '[1, 2]', 'not json']:
         with pytest.raises(Exception, match="unreadable log line"):

@@ -171,3 +171,10 @@ def test_consecutive_pairs_match_a_sequential_scan(spark):
         for a, b in zip(seq, seq[1:]):
             expected[(a[3], b[3])] += 1
     assert got == expected
+
+
+def test_a_long_chain_is_one_component(spark):
+    links = spark.range(2000).selectExpr("id AS node", "explode(array(id, id + 1)) AS via")
+    got = connected_components(links, "node", "via")
+    assert got.count() == 2000
+    assert [r.group_id for r in got.select("group_id").distinct().collect()] == [0]

@@ -23,14 +23,15 @@ def _line(user, ts, page="NextSong", song="One"):
 
 
 # Made-up deliveries: (file name, modified_at, lines). The third file brings
-# late lines: one bridges user 1's two sessions, one is unreadable.
+# late lines: one bridges user 1's two sessions, one is unreadable. It was written
+# three weeks before the others, and the first file comes again a month later.
 DELIVERIES = [
     ("log_data/2018/11/2018-11-23-events-000.json", dt.datetime(2018, 11, 24, 1),
      [_line(1, T0), _line(1, T0 + 10 * MIN), _line(2, T0 + 5 * MIN, "Home"),
       _line(1, T0 + 100 * MIN)]),
     ("log_data/2018/11/2018-11-24-events-000.json", dt.datetime(2018, 11, 25, 1),
      [_line(2, T0 + 90 * MIN, song="Two"), _line(1, T0 + 200 * MIN)]),
-    ("log_data/2018/11/2018-11-26-events-000.json", dt.datetime(2018, 11, 27, 1),
+    ("log_data/2018/11/2018-11-26-events-000.json", dt.datetime(2018, 11, 3, 1),
      [_line(1, T0 + 35 * MIN), _line(1, T0 + 60 * MIN), _line(1, T0 + 85 * MIN),
       '{"userId": "1", "ts": ']),
 ]
@@ -51,7 +52,8 @@ def _run(spark, root, start_job, out):
                 _land(spark, landing, i, *DELIVERIES[i])
         else:
             _land(spark, landing, 2, *DELIVERIES[2])
-            _land(spark, landing, 0, *DELIVERIES[0], tag="-again")
+            name, modified, lines = DELIVERIES[0]
+            _land(spark, landing, 0, name, modified + dt.timedelta(days=30), lines, tag="-again")
         stream = (spark.readStream.schema(LOG_LINES).option("maxFilesPerTrigger", 1)
                   .parquet(os.path.join(landing, "*")))
         start_job(stream, PATHS, out, checkpoint).awaitTermination()

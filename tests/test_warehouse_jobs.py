@@ -82,6 +82,32 @@ def test_incremental_load_equals_build_over_both_deliveries(spark):
     assert times == first.select("start_time").distinct().count()
 
 
+def test_incremental_load_completes_after_stops(spark):
+    source, tables = data_dir(SMALL), ("songplays", "time", "users", "quarantine")
+    clean, stopped = Warehouse.fresh(spark), Warehouse.fresh(spark)
+    loads.incremental_log_load(spark, source, warehouse=clean)
+    write, done = stopped.write, []
+
+    def write_then_stop(*args, **kwargs):
+        out = write(*args, **kwargs)
+        done.append(args[0])
+        if len(done) == allowed:
+            raise StopRun("stopped after a write")
+        return out
+
+    stopped.write = write_then_stop
+    for allowed in range(1, 20):  # stops after the first write, then the second, ...
+        done.clear()
+        try:
+            loads.incremental_log_load(spark, source, warehouse=stopped)
+            break
+        except StopRun:
+            pass
+    for name in tables:
+        columns = [c for c in clean.read(name).columns if c != "songplay_id"]
+        assert _rows(stopped.read(name), columns) == _rows(clean.read(name), columns), name
+
+
 def test_upsert_is_idempotent(spark):
     wh = Warehouse.fresh(spark)
     once = _rows(loads.upsert_songs(spark, data_dir("sf0.01"), warehouse=wh))
