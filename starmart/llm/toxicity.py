@@ -60,8 +60,9 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(logit, -30, 30))))
 
 
-def fit(x: np.ndarray, y: np.ndarray, dim: int = 4, epochs: int = 30, rate: float = 0.1,
-        decay: float = 3e-4, dropout: float = 0.5, seed: int = 7) -> tuple[float, np.ndarray, np.ndarray]:
+def fit(x: np.ndarray, y: np.ndarray, dim: int = 4, epochs: int = 90, rate: float = 0.1,
+        decay: float = 3e-4, pair_decay: float = 1e-2, dropout: float = 0.4,
+        seed: int = 7) -> tuple[float, np.ndarray, np.ndarray]:
     """Train on 0/1 rows ``x`` (texts, terms) and 0/1 labels ``y`` by log loss.
 
     Each step leaves out a random share ``dropout`` of the terms, so that one
@@ -86,7 +87,7 @@ def fit(x: np.ndarray, y: np.ndarray, dim: int = 4, epochs: int = 30, rate: floa
             error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - y[order[start:start + size]])
             error /= len(b)
             steps = [error.sum(keepdims=True), b.T @ error + decay * w,
-                     b.T @ (error[:, None] * total) - (b.T @ error)[:, None] * v + decay * v]
+                     b.T @ (error[:, None] * total) - (b.T @ error)[:, None] * v + pair_decay * v]
             for layer, past, step in zip(layers, seen, steps, strict=True):
                 past += step * step
                 layer -= rate * step / np.sqrt(past)
