@@ -26,6 +26,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,7 +37,7 @@ from starmart.session import materialize
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 FREQUENT = 50_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 
 _SLOTS = 1 << 13  # parts of the rank map, which Spark searches entry by entry
 _NO_RANK = 1 << 30
@@ -49,21 +50,62 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, f)}
 
 
-def fold_merges(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Ids of one word."""
-    if word in ranks:
-        return [ranks[word]]
-    parts = [word[i:i + 1] for i in range(len(word))]
-    near = [ranks.get(a + b, _NO_RANK) for a, b in zip(parts, parts[1:])]
-    while near and (least := min(near)) < _NO_RANK:
-        i = near.index(least)
-        parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        del near[i]
-        if i < len(near):
-            near[i] = ranks.get(parts[i] + parts[i + 1], _NO_RANK)
-        if i:
-            near[i - 1] = ranks.get(parts[i - 1] + parts[i], _NO_RANK)
-    return [ranks[p] for p in parts]
+class MergeFold:
+    """Folds the merges of many words at once.
+
+    All words lie in one array of ids, at first one id per byte. In each round the
+    neighbours of the lowest rank within a word are joined, from the left, wherever
+    they occur in it; a word without ranked neighbours is done.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        joined = {}
+        for piece, rank in ranks.items():
+            for k in range(1, len(piece)):
+                left, right = ranks.get(piece[:k]), ranks.get(piece[k:])
+                if left is not None and right is not None:
+                    joined[left << 32 | right] = rank
+        self.pairs = np.array(sorted(joined), np.int64)
+        self.ranks = np.array([joined[p] for p in self.pairs.tolist()], np.int64)
+        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+
+    def _rank(self, ids: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Rank of the ids at ``at`` joined with the next ones of the same word."""
+        after = np.minimum(at + 1, len(ids) - 1)
+        pair = ids[at] << 32 | ids[after]
+        found = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        ranked = (self.pairs[found] == pair) & (word[at] == word[after]) & (after > at)
+        return np.where(ranked, self.ranks[found], _NO_RANK)
+
+    def __call__(self, words: list[bytes]) -> list[list[int]]:
+        """The ids of each word; words are not empty."""
+        if not words:
+            return []
+        ids = self.single[np.frombuffer(b"".join(words), np.uint8)]
+        word = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        near = self._rank(ids, word, np.arange(len(ids)))
+        done = []
+        while len(ids):
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            least = np.repeat(np.minimum.reduceat(near, starts), np.diff(starts, append=len(ids)))
+            open_ = least < _NO_RANK
+            done.append((word[~open_], ids[~open_]))
+            ids, word, near, least = ids[open_], word[open_], near[open_], least[open_]
+            hits = np.flatnonzero(near == least)
+            # Of neighbours that overlap, as in a run of one letter, every other pair.
+            run = np.maximum.accumulate(np.where(np.diff(hits, prepend=-2) != 1, hits, 0))
+            hits = hits[(hits - run) % 2 == 0]
+            ids[hits] = near[hits]
+            kept = np.ones(len(ids), bool)
+            kept[hits + 1] = False
+            ids, word, near = ids[kept], word[kept], near[kept]
+            hits -= np.arange(len(hits))
+            changed = np.concatenate([hits, hits[hits > 0] - 1])
+            near[changed] = self._rank(ids, word, changed)
+        word, ids = (np.concatenate(x) for x in zip(*done, strict=True))
+        ids = ids[np.argsort(word, kind="stable")].tolist()
+        ends = np.cumsum(np.bincount(word, minlength=len(words))).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
 
 def _let(value: Column, use) -> Column:
@@ -72,7 +114,7 @@ def _let(value: Column, use) -> Column:
 
 
 def fold_merges_column(word: Column, ranks: dict[bytes, int]) -> Column:
-    """The ids of a word column, as :func:`fold_merges` gives them."""
+    """The ids of a word column, as :class:`MergeFold` gives them."""
     slots: list[dict[str, int]] = [{} for _ in range(_SLOTS)]
     for piece, rank in ranks.items():
         text = piece.decode("latin-1")
@@ -129,36 +171,13 @@ class Encoder:
     """Encodes and decodes whole texts; starts with the ids of known words."""
 
     def __init__(self, ranks: dict[bytes, int], known: dict[str, list[int]]):
-        self.ranks = ranks
-        self.pieces = {rank: piece for piece, rank in ranks.items()}
+        self.pieces = {rank: (str(rank), piece) for piece, rank in ranks.items()}
+        self.fold = MergeFold(ranks)
         self.split = regex.compile(PATTERN)
         self.known = known
-        self.rare: dict[str, list[int]] = {}
-        self.met: dict[str, tuple[int, str, bytes]] = {}
-
-    def word(self, word: str) -> list[int]:
-        """Ids of one word: sent along, met before, or folded now."""
-        ids = self.known.get(word) or self.rare.get(word)
-        if ids is None:
-            if len(self.rare) > CACHED_WORDS:
-                self.rare.clear()
-            ids = self.rare[word] = fold_merges(word.encode("utf-8", "replace"), self.ranks)
-        return ids
-
-    def part(self, text: str) -> tuple[int, str, bytes]:
-        """Number of ids, ids as text and decoded bytes of a part of a text."""
-        got = self.met.get(text)
-        if got is None:
-            if len(self.met) > CACHED_WORDS:
-                self.met.clear()
-            ids = [i for word in self.split.findall(text) for i in self.word(word)]
-            got = self.met[text] = (len(ids), " ".join(map(str, ids)), self.decode(ids))
-        return got
-
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join([self.pieces[i] for i in ids])
-
-    def parts(self, text: str) -> list[tuple[int, str, bytes]]:
+        self.met: dict[str, tuple[str, bytes]] = {}
+
+    def parts(self, text: str) -> list[str]:
         """The text in parts that encode on their own.
 
         A single space between other characters always starts a new word, so texts
@@ -167,9 +186,42 @@ class Encoder:
         if not text:
             return []
         if _WIDE_SPACE.search(text):
-            return [self.part(w) for w in self.split.findall(text)]
-        first, *others = text.split(" ")
-        return [self.part(first), *[self.part(" " + w) for w in others]]
+            return self.split.findall(text)
+        return text.replace(" ", "\0 ").split("\0") if "\0" not in text else self.split.findall(text)
+
+    def learn(self, parts: set[str]) -> None:
+        """Remember the ids, as text, and the decoded bytes of new parts."""
+        # A space and letters are one word; the pattern splits all else.
+        words = {p: [p] if p[1:].isalpha() and p[0] == " " else self.split.findall(p) for p in parts}
+        rare = list({w for found in words.values() for w in found} - self.known.keys())
+        folded = dict(zip(rare, self.fold([w.encode("utf-8", "replace") for w in rare]), strict=True))
+        for part, found in words.items():
+            pieces = [self.pieces[i] for w in found for i in (folded.get(w) or self.known[w])]
+            self.met[part] = (" ".join([p[0] for p in pieces]), b"".join([p[1] for p in pieces]))
+
+    def encode(self, texts: list[str]) -> Iterator[tuple[int, str, str]]:
+        """Number of ids, digest of the ids and digest of the decoded bytes of each text."""
+        split = [self.parts(t) for t in texts]
+        if len(self.met) > CACHED_WORDS:
+            self.met.clear()
+        self.learn(set().union(*split) - self.met.keys())
+        for parts in split:
+            got = [self.met[p] for p in parts]
+            ids = " ".join([g[0] for g in got])
+            yield (ids.count(" ") + bool(ids), hashlib.sha256(ids.encode()).hexdigest(),
+                   hashlib.sha256(b"".join([g[1] for g in got])).hexdigest())
+
+
+def _groups(texts: list[str], size: int = 1 << 21) -> Iterator[list[str]]:
+    """The texts in order, in groups that end once they hold ``size`` characters."""
+    group, held = [], 0
+    for text in texts:
+        group.append(text)
+        held += len(text)
+        if held >= size:
+            yield group
+            group, held = [], 0
+    yield group
 
 
 def encode_and_decode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id",
@@ -188,13 +240,9 @@ def encode_and_decode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id",
     def run(doc_id, text):
         if not held:
             held.append(Encoder(ranks, known))
-        out = {"doc_id": doc_id, "n_tokens": [], "ids_sha256": [], "decoded_sha256": []}
-        for t in text:
-            parts = held[0].parts(t)
-            out["n_tokens"].append(sum([p[0] for p in parts]))
-            out["ids_sha256"].append(hashlib.sha256(" ".join([p[1] for p in parts]).encode()).hexdigest())
-            out["decoded_sha256"].append(hashlib.sha256(b"".join([p[2] for p in parts])).hexdigest())
-        return out
+        found = [row for group in _groups(text) for row in held[0].encode(group)]
+        return {"doc_id": doc_id, "n_tokens": [r[0] for r in found],
+                "ids_sha256": [r[1] for r in found], "decoded_sha256": [r[2] for r in found]}
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     return map_rows(rows, f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string", run)

@@ -18,13 +18,16 @@ rows are packed once each. Without documents there are no sequences.
 
 from __future__ import annotations
 
+import json
 import os
+import struct
 import zlib
 from bisect import bisect_right
 
 import numpy as np
 import pandas as pd
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -42,49 +45,56 @@ _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]
 _BEYOND_LATIN = "\u0250"
 #: Byte-level vocabularies write printable bytes as themselves, others from U+0100 on.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
+_LETTER_BYTES = {chr(b): b for b in _PRINTABLE} | {
+    chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
+_WORD_END = "\x01"  # stands for the vocabulary's end-of-word mark
 
 
 class WordEncoder:
-    """Encodes texts word by word, remembering the ids of words it has met.
+    """Encodes texts part by part, remembering the ids of parts it has met.
 
     The tokenizer drops white space and never merges across it, so the ids of a
-    text are those of its space-separated parts. Parts in Latin letters are split
-    and lower-cased here and go straight to the tokenizer's merge model, which
-    gives the same ids in a third of the time; other parts take the whole way.
+    text are those of its space-separated parts. Its ids are also the order of its
+    merges. Parts in Latin letters are therefore split and lower-cased here and
+    merged by rank, which gives the same ids several times faster; other parts go
+    through the tokenizer.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings are ordinary text
-        self.model = self.tokenizer.model
+        model = json.loads(definition)
+        special = {token["content"] for token in model["added_tokens"]}
+        mark, ranks = model["model"]["end_of_word_suffix"], {}
+        for token, rank in model["model"]["vocab"].items():
+            if token not in special:
+                word = token.removesuffix(mark)
+                ranks[bytes(map(_LETTER_BYTES.get, word)) + _WORD_END.encode() * (word != token)] = rank
+        self.merger = tiktoken.Encoding("words", pat_str=f"[^{_WORD_END}]+{_WORD_END}",
+                                        mergeable_ranks=ranks, special_tokens={})
         self.parts: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
-
-    def word_ids(self, word: str) -> bytes:
-        got = self.words.get(word)
-        if got is None:
-            if len(self.words) > CACHED_WORDS:
-                self.words.clear()
-            letters = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
-            got = self.words[word] = np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
-        return got
 
     def part_ids(self, part: str) -> bytes:
-        got = self.parts.get(part)
-        if got is None:
-            if len(self.parts) > CACHED_WORDS:
-                self.parts.clear()
-            if part and max(part) >= _BEYOND_LATIN:
-                got = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
-            else:
-                got = b"".join([self.word_ids(w) for w in _WORD.findall(part.lower())])
-            self.parts[part] = got
-        return got
+        """Ids of a part without spaces that has not been met."""
+        if part and (max(part) >= _BEYOND_LATIN or _WORD_END in part):
+            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+        else:
+            part = part.lower()
+            words = [part] if part.isalpha() else _WORD.findall(part)
+            ids = self.merger.encode_ordinary("".join([w + _WORD_END for w in words]))
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def ids(self, text: str) -> bytes:
         """Ids of the whole text as little-endian unsigned 32-bit numbers."""
-        return b"".join([self.part_ids(p) for p in text.replace("\n", " ").split(" ")])
+        found = []
+        for part in text.replace("\n", " ").split(" "):
+            ids = self.parts.get(part)
+            if ids is None:
+                if len(self.parts) > CACHED_WORDS:
+                    self.parts.clear()
+                ids = self.parts[part] = self.part_ids(part)
+            found.append(ids)
+        return b"".join(found)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE,
