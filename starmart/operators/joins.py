@@ -2,11 +2,11 @@
 
 ``balanced_join`` measures the right side exactly (rows and bytes of the
 columns it carries) with one aggregation. A right side under the byte limit
-is broadcast, which never skews. A larger one is joined by a salted shuffle:
-each left row gets a salt from a hash of its own columns, and the right side
-is replicated once per salt, so the rows of a hot key spread over
-``salts`` tasks instead of one. Adaptive execution may split skewed
-partitions further at run time.
+is broadcast, which never skews. A larger one is joined by a shuffle in which
+only hot keys are salted: the left rows of a key that holds at least
+``HOT_SHARE`` of them are dealt to ``salts`` tasks by a hash of their columns,
+and the right rows of that key are replicated once per salt. All other rows
+are shuffled once. Adaptive execution may split skewed partitions further.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 DEFAULT_SALTS = 16
+HOT_SHARE = 0.01  # of the left rows; at most 1 / HOT_SHARE keys can be hot
 _SALT = "_salt"
 
 
@@ -43,13 +44,21 @@ def estimated_bytes(df: DataFrame) -> tuple[int, int]:
     return rows, var + rows * (fixed + 16)
 
 
-def _salt_left(df: DataFrame, salts: int) -> DataFrame:
-    return df.withColumn(_SALT, F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]),
-                                       F.lit(salts)).cast("int"))
+def _salted(left: DataFrame, right: DataFrame, on: list[tuple[str, str]], salts: int
+            ) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a salt column that spreads the hot keys of ``left``.
 
-
-def _replicate_right(df: DataFrame, salts: int) -> DataFrame:
-    return df.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    Hot keys are found in one pass over the left keys without a shuffle. The pass
+    may name a few keys too many, which only replicates their right rows.
+    """
+    left_key = F.xxhash64(*[F.col(a) for a, _ in on])
+    right_key = F.xxhash64(*[F.col(b).cast(left.schema[a].dataType) for a, b in on])
+    hot = left.select(left_key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0] or []
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts)).cast("int")
+    every = F.sequence(F.lit(0), F.lit(salts - 1))
+    return (left.withColumn(_SALT, F.when(left_key.isin(hot), spread).otherwise(0)),
+            right.withColumn(_SALT, F.explode(F.when(right_key.isin(hot), every)
+                                              .otherwise(F.array(F.lit(0))))))
 
 
 def balanced_join(left: DataFrame, right: DataFrame, on: list[tuple[str, str]],
@@ -69,7 +78,8 @@ def balanced_join(left: DataFrame, right: DataFrame, on: list[tuple[str, str]],
         cond = [F.col(f"_l.{a}") == F.col(f"_r.{b}") for a, b in on]
         joined = l.join(F.broadcast(r), cond, how)
     else:
-        l, r = _salt_left(left, salts).alias("_l"), _replicate_right(right, salts).alias("_r")
+        l, r = _salted(left, right, on, salts)
+        l, r = l.alias("_l"), r.alias("_r")
         cond = [F.col(f"_l.{a}") == F.col(f"_r.{b}") for a, b in on]
         cond.append(F.col(f"_l.{_SALT}") == F.col(f"_r.{_SALT}"))
         joined = l.join(r, cond, how)

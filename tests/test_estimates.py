@@ -103,7 +103,24 @@ def test_upgrade_propensity_scores_current_free_users(spark):
     assert all(0.0 <= r.propensity <= 1.0 for r in got)
 
 
-def test_recommendations_are_ranked_catalog_songs(spark):
+def test_upgrade_propensity_ranks_users_with_unseen_outcomes(spark):
+    # Made-up log of 100 hours: users 0-19 often open the upgrade page and then go paid.
+    # Users 40-59 start doing the same late, and nobody has seen them upgrade yet.
+    rows = []
+    for user in range(60):
+        for hour in range(100):
+            keen = user < 20 and hour < 50 or user >= 40 and hour >= 50
+            page = "Upgrade" if keen and (hour + user) % 3 == 0 else "NextSong"
+            level = "paid" if user < 20 and hour >= 60 else "free"
+            rows.append((str(user), page, level, hour * 3_600_000 + user, hour // 5, 0, "f", len(rows)))
+    log = spark.createDataFrame(rows, "userId string, page string, level string, ts bigint, "
+                                "sessionId int, registration bigint, file_path string, line_no bigint")
+    got = {r.user_id: r.propensity for r in models.score_upgrades(log).collect()}
+    assert set(got) == set(range(20, 60))
+    assert min(got[u] for u in range(40, 60)) > max(got[u] for u in range(20, 40))
+
+
+def test_recommendations_are_ranked_unplayed_songs(spark):
     recs = models.song_recommendations(spark, data_dir("sf0.001"), k=5).collect()
     _, songs = duckdb_rows(data_dir("sf0.001"), "SELECT DISTINCT song_id FROM song_meta WHERE song_id IS NOT NULL")
     _, played = duckdb_rows(data_dir("sf0.001"), f"SELECT DISTINCT user_id, song_id FROM ({FACT_SQL})")
@@ -113,7 +130,7 @@ def test_recommendations_are_ranked_catalog_songs(spark):
         by_user.setdefault(r.user_id, []).append(r)
     assert by_user and all(sorted(x.rank for x in rows) == list(range(1, len(rows) + 1))
                            for rows in by_user.values())
-    assert all(r.song_id in catalog and r.played == ((r.user_id, r.song_id) in seen) for r in recs)
+    assert all(r.song_id in catalog and (r.user_id, r.song_id) not in seen for r in recs)
 
 
 def test_recommendations_beat_random_on_held_out_plays(spark):
