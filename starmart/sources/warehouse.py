@@ -30,9 +30,6 @@ from pyspark.sql import functions as F
 from starmart.schema import TableSpec
 
 DEFAULT_BUCKETS = 16
-# A hot bucket (one artist may own a large share of all plays) is written by
-# this many tasks instead of one.
-WRITERS_PER_BUCKET = 4
 # Upper bound of in-memory bytes per stored (compressed Parquet) byte.
 EXPANSION = 8
 
@@ -130,15 +127,11 @@ class Warehouse:
     # -- writing ------------------------------------------------------------
     def _writer(self, spec: TableSpec, df: DataFrame):
         if spec.bucket_by:
-            n = self.buckets
-            # Rows of one bucket go to WRITERS_PER_BUCKET tasks, chosen by a
-            # hash of the whole row, so each task writes few bucket files and
-            # a bucket holding a large share of the rows is written in parallel.
-            bucket = F.pmod(F.hash(F.col(spec.bucket_by)), F.lit(n))
-            spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]),
-                            F.lit(WRITERS_PER_BUCKET))
-            laid_out = df.repartition(n * WRITERS_PER_BUCKET, bucket, spread)
-            writer = laid_out.write.bucketBy(n, spec.bucket_by)
+            # Rows are dealt by the bucket column, then adaptive execution sizes the
+            # writing tasks from the measured data: a hot key gets as many as it
+            # needs, and small tables get few.
+            writer = df.hint("rebalance", F.col(spec.bucket_by)).write.bucketBy(
+                self.buckets, spec.bucket_by)
             if spec.sort_by:
                 writer = writer.sortBy(*spec.sort_by)
             return writer

@@ -6,10 +6,13 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.plans import log_reports, reports
 from starmart.plans.etl import run_warehouse_job
 from starmart.plans.star import StarFrames
+from starmart.schema import TableSpec
 from starmart.sources.warehouse import Warehouse
 from tests.conftest import data_dir
 
@@ -49,6 +52,25 @@ def test_unbucketed_read_splits_the_fact(stored):
     assert fact.count() == stored.read("songplays").count()
 
 
+def test_writers_of_a_hot_artist_follow_the_size(spark):
+    # Made-up rows that all belong to one artist, so to one bucket.
+    spec = TableSpec("plays", T.StructType.fromDDL("artist_id string, n bigint"), bucket_by="artist_id")
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "64k")
+    try:
+        files = []
+        for rows in (100, 200_000):
+            wh = Warehouse.fresh(spark)
+            wh.write(spec, spark.range(0, rows, 1, 8).select(
+                F.lit("A1").alias("artist_id"), F.xxhash64("id").alias("n")))
+            assert wh.read("plays").count() == rows
+            files.append(len(wh.read("plays", bucketed=False).inputFiles()))
+    finally:
+        spark.conf.set(setting, before)
+    assert files[0] == 1 and files[1] >= 4
+
+
 def test_replicated_songs_are_broadcast(stored):
     assert "BroadcastHashJoin" in plan(reports.top_songs_on(stored))
 
