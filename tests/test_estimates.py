@@ -150,3 +150,17 @@ def test_recommendations_beat_random_on_held_out_plays(spark):
     # A random top-k list hits about k / n_songs of each user's held-out songs.
     expected_random = test.count() * k / n_songs
     assert users > 0 and hits > 3 * expected_random
+
+
+def test_songs_with_few_listeners_are_recommended(spark):
+    # Made-up plays: 12 users play all of 5,100 songs. Ten others share ten more songs,
+    # of which each has missed one.
+    common = spark.range(12 * 5100).selectExpr(
+        "cast(100 + id % 12 as int) user_id", "concat('a', id div 12) song_id", "3L plays")
+    rare = spark.createDataFrame([(user, f"b{song}", 3) for user in range(10) for song in range(10)
+                                  if song != user], common.schema)
+    plays = common.unionByName(rare)
+    got = models.recommend_songs(plays, plays.select("song_id"), 3).collect()
+    assert {r.user_id: r.song_id for r in got if r.rank == 1 and r.user_id < 10} == {
+        user: f"b{user}" for user in range(10)}
+    assert len(got) == 3 * 22
