@@ -5,9 +5,10 @@ they are longer than a sequence. Which sequence a piece goes to depends on its
 length alone, so the plan is made over the number of pieces of each length (at
 most one number per length, whatever the size of the corpus): the largest piece
 left is completed with the filling that wastes least, found by branch and bound.
-The best-fit filling is the incumbent; fillings that a larger piece of the same
-total would dominate are not tried, and branches that cannot waste less than the
-incumbent are cut. A filling is used as often as its pieces last.
+The best-fit filling is the incumbent. Where it wastes room, the totals that shorter
+pieces can reach bound every branch (length, how many) exactly: only branches that
+lead to the least waste are entered, those with larger pieces first, as they dominate
+smaller pieces of the same total. A filling is used as often as its pieces last.
 
 Spark numbers the pieces of each length (spread over salts, as one length may be
 very common), and each piece looks up the sequence planned for its number.
@@ -124,33 +125,40 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE,
                     "start bigint, length bigint, ids_crc32 bigint", run)
 
 
-def best_filling(room: int, lengths: list[int], left: dict[int, int], tries: int = 2000
-                 ) -> list[int]:
-    """Pieces that fill ``room`` with the least waste; ``lengths`` is ascending.
+def best_filling(room: int, lengths: list[int], left: dict[int, int]) -> list[tuple[int, int]]:
+    """(length, how many) that fill ``room`` with the least waste; ``lengths`` is ascending.
 
-    The search starts with the best-fit filling and ends early when nothing is
-    wasted, or after ``tries`` branches with the best filling so far.
+    Of the fillings with the least waste it is the one with the largest pieces.
     """
-    best: list[int] = []
-    waste = room
-    steps = 0
-    chosen: list[int] = []
-
-    def branch(room: int, top: int) -> None:
-        nonlocal best, waste, steps
-        steps += 1
-        if room < waste:
-            best, waste = chosen.copy(), room
-        i = min(bisect_right(lengths, room), top) - 1
-        while i >= 0 and waste and steps < tries:
-            length = lengths[i]
-            if left[length] > chosen.count(length):
-                chosen.append(length)
-                branch(room - length, i + 1)
-                chosen.pop()
-            i -= 1
-
-    branch(room, len(lengths))
+    best, rest = [], room
+    for length in reversed(lengths[:bisect_right(lengths, room)]):
+        if n := min(left[length], rest // length):
+            best.append((length, n))
+            rest -= n * length
+    if not rest:
+        return best
+    # Bit t of reach[i] tells whether some of the i shortest lengths add up to t.
+    full, reach = (1 << room + 1) - 1, [1]
+    for length in lengths[:bisect_right(lengths, room)]:
+        sums, n, step = reach[-1], min(left[length], room // length), 1
+        while n and sums != full:
+            step = min(step, n)
+            sums |= sums << step * length & full
+            n -= step
+            step *= 2
+        reach.append(sums)
+    total = reach[-1].bit_length() - 1
+    if total == room - rest:
+        return best
+    best = []
+    for i in range(len(reach) - 2, -1, -1):
+        length = lengths[i]
+        n = min(left[length], total // length)
+        while not reach[i] >> total - n * length & 1:
+            n -= 1
+        if n:
+            best.append((length, n))
+            total -= n * length
     return best
 
 
@@ -162,15 +170,15 @@ def plan_sequences(counts: dict[int, int], size: int = SEQUENCE) -> list[tuple[l
     while lengths:
         largest = lengths[-1]
         left[largest] -= 1
-        filling = [largest, *best_filling(size - largest, lengths, left)]
+        filling = dict(best_filling(size - largest, lengths, left))
         left[largest] += 1
-        times = min(left[n] // filling.count(n) for n in filling)
-        plan.append((filling, times))
-        for n in filling:
-            left[n] -= times
-        for n in set(filling):
-            if not left[n]:
-                lengths.remove(n)
+        filling = {largest: filling.pop(largest, 0) + 1, **filling}
+        times = min(left[length] // n for length, n in filling.items())
+        plan.append(([length for length, n in filling.items() for _ in range(n)], times))
+        for length, n in filling.items():
+            left[length] -= times * n
+            if not left[length]:
+                lengths.remove(length)
     return plan
 
 
