@@ -6,10 +6,11 @@ punctuation they carry. Both ratios are smoothed over the page order, fused into
 one value by multiplication, and paths above a threshold hold content: articles
 repeat long, punctuated texts on few paths, menus repeat short ones.
 
-Content paths point at the element that holds the article. All of its texts are
-returned, short headings and lines included, but for parts that say what they are:
-menus, headers, footers, sidebars, forms, scripts and styles by their tag, and
-adverts, notices, comments and the like by their class, id or role.
+Content paths point at the element that holds the article: the one around all of
+them and the headings and paragraphs beside them. All of its texts are returned,
+short headings and lines included, but for parts that say what they are: menus,
+headers, footers, sidebars, forms, scripts and styles by their tag, and adverts,
+notices, comments and the like by their class, id or role.
 
 Defined results: a NULL, empty or textless page has an empty text. Unclosed,
 misplaced and cut-off tags are read as browsers do, as far as paths need it.
@@ -20,6 +21,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 from html import unescape
+from os.path import commonprefix
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +30,6 @@ from pyspark.sql import functions as F
 from starmart.llm.common import map_rows, read_table
 
 SMOOTHING = (0.25, 0.5, 0.25)
-HOLDS = 0.8  # share of the content that the article's element must hold
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b"""
@@ -54,6 +55,7 @@ _ENDS_P = frozenset("address article aside blockquote details div dl fieldset fi
                     "h3 h4 h5 h6 header hr main menu nav ol pre section table ul".split())
 #: An element is never closed from outside of these.
 _SCOPE = frozenset("html body table td th article section main aside nav div ul ol dl".split())
+_HEADING = re.compile("h[1-6]")
 _PUNCTUATION = re.compile(r"[.,;:!?、。，]")
 
 
@@ -144,16 +146,18 @@ def main_text(html: str | None) -> str:
     blocks = [b for b in blocks_of(html or "") if not b[0].other]
     if not blocks:
         return ""
-    content = content_blocks(blocks)
-    held: dict[int, int] = {}
-    for (element, text), is_content in zip(blocks, content, strict=True):
-        for number in element.parents if is_content else ():
-            held[number] = held.get(number, 0) + len(text)
-    # The innermost element that holds most of the content; inner elements have
-    # higher numbers. A single text is never the whole article, its parent is.
-    most = HOLDS * held[0]
-    leaves = {e.parents[-1] for e, _ in blocks if e.tag in _ENDS or re.fullmatch("h[1-6]", e.tag)}
-    article = max(n for n, size in held.items() if size >= most and n not in leaves)
+    content = [e for (e, _), held in zip(blocks, content_blocks(blocks), strict=True) if held]
+    around = commonprefix([e.parents for e in content])
+    tags = content[0].path.split("/")[:len(around)]
+    # A single text is never the whole article, its parent is.
+    texts = [e for e, _ in blocks if e.tag in _ENDS or _HEADING.fullmatch(e.tag)]
+    leaves = {e.parents[-1] for e in texts}
+    article = next(n for n in reversed(around) if n not in leaves)
+    # Short texts beside the content belong to it: the article is all of its article or
+    # main element or, without one, of the outermost element with headings or paragraphs.
+    marked = [n for n, tag in zip(around, tags, strict=True) if tag in ("article", "main")]
+    flows = {e.parents[-2] for e in texts if e.tag == "p" or _HEADING.fullmatch(e.tag)}
+    article = next(iter(marked or [n for n in around if n in flows]), article)
     return " ".join(text for element, text in blocks if article in element.parents)
 
 
