@@ -14,6 +14,7 @@ hold no secrets. Repeated rows are reported alike.
 from __future__ import annotations
 
 import re
+from itertools import pairwise
 
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ KINDS = ("assign", "access", "hex", "novel")
 SHORTEST = {"assign": 6, "access": 20, "hex": 24}
 AROUND = 400  # code points of surrounding text in the dictionary
 NOVEL_SHARE = 0.75  # compressed bytes per byte from which a candidate is novel
+SLICE = 512  # longest string compressed at once: longer ones shrink by their alphabet alone
 
 _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -37,8 +39,10 @@ _CONTEXT_WORDS = (*_ASSIGN_WORDS, "bearer", "credential", "private", "authorizat
                   "access_key", "accesskey", "pwd")
 _CONTEXT = re.compile("(?:" + "|".join(_CONTEXT_WORDS)
                       + r""")[^A-Za-z0-9\n]{1,8}(?:[a-z]{1,12}[ :="']{1,4})?"""
-                      r"""([A-Za-z0-9+/_=-]{16,512})(?![A-Za-z0-9+/_=-])""",
+                      r"""(?=(?:[A-Za-z0-9+/_=-]|\.(?=[A-Za-z0-9+/_=-])){16})"""
+                      r"""([A-Za-z0-9+/_=-]+(?:\.[A-Za-z0-9+/_=-]+)*)""",
                       re.ASCII | re.IGNORECASE)
+_PART = re.compile(r"[^.]{16,}")
 _IDENTIFIERS = (
     "access account address admin application argument array authorization backend balance buffer "
     "cache callback client command component config configuration connection constant container "
@@ -76,10 +80,21 @@ def novelty(text: str, start: int, end: int) -> float:
     return (len(packer.compress(value)) - len(packer.compress(b""))) / len(value)
 
 
+def is_novel(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]`` mixes digits with letters and does not compress."""
+    value = text[start:end]
+    if sum(c.isdigit() for c in value) < 2 or not any(c.isalpha() for c in value):
+        return False
+    slices = -(-len(value) // SLICE)
+    cuts = [start + len(value) * i // slices for i in range(slices + 1)]
+    return sum(novelty(text, a, b) * (b - a) for a, b in pairwise(cuts)) >= NOVEL_SHARE * len(value)
+
+
 def novel_spans(text: str, known: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     """Incompressible strings in a sensitive context that no known form covers.
 
-    A secret mixes digits with letters; words of letters alone are never taken.
+    A secret mixes digits with letters; words of letters alone are never taken. A
+    string of parts joined by dots is a secret as a whole if any long part is one.
     """
     lower = text.lower()
     if not any(w in lower for w in _CONTEXT_WORDS):
@@ -87,9 +102,9 @@ def novel_spans(text: str, known: list[tuple[str, int, int]]) -> list[tuple[str,
     found = []
     for m in _CONTEXT.finditer(text):
         start, end = m.span(1)
-        mixed = sum(c.isdigit() for c in m[1]) >= 2 and any(c.isalpha() for c in m[1])
-        if (mixed and not any(a < end and start < b for _, a, b in known)
-                and novelty(text, start, end) >= NOVEL_SHARE):
+        parts = [(start + p.start(), start + p.end()) for p in _PART.finditer(m[1])]
+        if (not any(a <= start and end <= b for _, a, b in known)
+                and any(is_novel(text, a, b) for a, b in dict.fromkeys([(start, end), *parts]))):
             found.append(("novel", start, end))
     return found
 
