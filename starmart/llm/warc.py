@@ -173,9 +173,12 @@ def parse(content: bytes) -> dict:
             "payload": payload if kind == "response" else None}
 
 
-def read_archives(archives: DataFrame, range_bytes: int = 4 << 20) -> DataFrame:
+def read_archives(archives: DataFrame, range_bytes: int = 4 << 20, max_tasks: int = 50_000
+                  ) -> DataFrame:
     """Records of the (path, bytes) archives, scanned in ranges of ``range_bytes``.
 
+    There are as many tasks as ranges, up to ``max_tasks``; beyond it, each reads several.
+
     A response whose payload does not have its recorded digest fails the read.
     """
     step = F.lit(range_bytes)
@@ -207,8 +210,11 @@ def read_archives(archives: DataFrame, range_bytes: int = 4 << 20) -> DataFrame:
                             found, held = [], 0
                 yield pa.RecordBatch.from_pylist(found, schema=types)
 
-    # By range, not by file: a large archive is read by many tasks.
-    return ranges.repartition("path", "start").mapInArrow(run, schema)
+    # By range, not by file: a large archive is read by many tasks. Their number is
+    # given, since ranges are tiny rows that adaptive execution would put in one task.
+    total = archives.agg(F.sum(F.ceil(F.col("bytes") / step))).first()[0] or 1
+    tasks = min(max(total, 1), max_tasks)
+    return ranges.repartition(tasks, "path", "start").mapInArrow(run, schema)
 
 
 def archive_pages(spark: SparkSession, source_dir: str) -> DataFrame:
