@@ -16,8 +16,9 @@ from starmart.functions.temporal import (
 )
 from starmart.operators.joins import balanced_join
 from starmart.operators.ordered import DEFAULT_CHUNK_MS, value_changes
-from starmart.operators.star import PLAY_PAGE, catalog_match_keys
+from starmart.operators.star import MATCH_KEYS, PLAY_PAGE, catalog_match_keys
 from starmart.operators.topk import top_k
+from starmart.session import materialize
 from starmart.sources.landed import LandedSources, user_id_as_int
 
 
@@ -237,3 +238,56 @@ def user_events_for_merge(log: DataFrame) -> DataFrame:
     return log.filter(logged_in()).select(
         user_id_as_int("userId").alias("user_id"), F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"), "gender", "level", "ts", "file_path", "line_no")
+
+
+def log_outcomes(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(file_path, outcome, line_count): what became of each landed log row.
+
+    A row gets the first outcome that applies: ``copy``, ``not_a_play``, ``no_user``,
+    ``unknown_artist``, ``unknown_title``, ``other_length``, ``same_second`` (an earlier
+    play gives the same fact rows) or ``loaded``.
+    """
+    values = ["artist", "song", "length", "userId", "level", "sessionId", "location", "userAgent"]
+    lines = (log.select("file_path", "line_no", "page", "ts", *values)
+             .dropDuplicates(["file_path", "line_no"]))
+    songs = (catalog.filter("song_id is not null and artist_id is not null")
+             .select("artist_name", "title", "duration").distinct())
+    # Each (artist, song, length) is looked up once, however often it was played.
+    names = (lines.filter((F.col("page") == PLAY_PAGE) & (F.col("userId") != ""))
+             .select("artist", "song", "length").distinct())
+    for column, on in (("artist_known", MATCH_KEYS[:1]), ("title_known", MATCH_KEYS[:2]),
+                       ("length_known", MATCH_KEYS)):
+        known = songs.select(*[right for _, right in on]).distinct().withColumn(column, F.lit(True))
+        names = balanced_join(names, known, on, "left").drop(*[right for _, right in on])
+    state = (F.when(F.col("artist_known").isNull(), "unknown_artist")
+             .when(F.col("title_known").isNull(), "unknown_title")
+             .when(F.col("length_known").isNull(), "other_length").otherwise("matched"))
+    names = names.select(F.struct("artist", "song", "length").alias("name"), state.alias("state"))
+    keyed = lines.withColumn("key", F.to_json(F.struct("artist", "song", "length")))
+    found = balanced_join(keyed, names.select(F.to_json("name").alias("name_key"), "state"),
+                          [("key", "name_key")], "left")
+    outcome = (F.when(F.col("page").eqNullSafe(PLAY_PAGE), F.when(F.col("userId") == "", "no_user")
+                      .otherwise(F.col("state"))).otherwise("not_a_play"))
+    settled = materialize(found.withColumn("outcome", outcome).select(
+        "file_path", "line_no", "ts", *values, "outcome"))
+    first = (settled.filter("outcome = 'matched'")
+             .groupBy(F.expr("ts div 1000").alias("second"), *values)
+             .agg(F.min(F.struct("ts", "file_path", "line_no")).alias("first"))
+             .groupBy("first.file_path").agg(F.count(F.lit(1)).alias("loaded")))
+    counts = settled.groupBy("file_path").pivot("outcome", [
+        "not_a_play", "no_user", "unknown_artist", "unknown_title", "other_length", "matched"]).count()
+    copies = log.groupBy("file_path").agg(F.count(F.lit(1)).alias("landed"))
+    per_file = (copies.join(counts, "file_path").join(first, "file_path", "left").fillna(0)
+                .withColumn("same_second", F.col("matched") - F.col("loaded"))
+                .withColumn("copy", F.expr("landed - not_a_play - no_user - unknown_artist - "
+                                           "unknown_title - other_length - matched")))
+    outcomes = ["copy", "not_a_play", "no_user", "unknown_artist", "unknown_title", "other_length",
+                "same_second", "loaded"]
+    return (per_file.unpivot("file_path", outcomes, "outcome", "line_count")
+            .filter("line_count > 0"))
+
+
+def reconcile_log_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account for every landed log row: did it reach the fact, and if not, why?"""
+    src = LandedSources(spark, source_dir)
+    return log_outcomes(src.listen_events(), src.song_meta())

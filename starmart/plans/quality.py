@@ -24,7 +24,10 @@ def _null_counts(table: str, df: DataFrame, columns: tuple[str, ...]) -> DataFra
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
-    """NULL counts of every required fact and songs column, before writing."""
+    """NULL counts of every required fact and songs column, before writing.
+
+    Rows are those about to be written: equal rows have already become one.
+    """
     star = StarFrames(spark, source_dir)
     return (_null_counts("songplays", star.songplays, SONGPLAYS_SPEC.required)
             .unionByName(_null_counts("songs", star.songs, SONGS_SPEC.required)))

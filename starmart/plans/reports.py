@@ -18,7 +18,9 @@ from starmart.functions.temporal import (
 )
 from starmart.operators.joins import balanced_join
 from starmart.operators.topk import top_k
+from starmart.plans.etl import run_warehouse_job
 from starmart.plans.star import StarFrames
+from starmart.sources.warehouse import Warehouse
 
 
 def _count(name: str = "plays"):
@@ -123,6 +125,16 @@ def songplays_star_view(spark: SparkSession, source_dir: str) -> DataFrame:
     return star_view_from(star.songplays, star.users, star.songs, star.artists)
 
 
+def stored_star_view(spark: SparkSession, source_dir: str,
+                     warehouse: Warehouse | None = None) -> DataFrame:
+    """The wide view over the stored star tables; they are loaded first unless they exist."""
+    wh = warehouse or Warehouse.fresh(spark)
+    if not wh.exists("time"):
+        run_warehouse_job(spark, source_dir, wh)
+    return star_view_from(wh.read("songplays", bucketed=False), wh.read("users"), wh.read("songs"),
+                          wh.read("artists", bucketed=False), wh.read("time"))
+
+
 # -- fact profiles --------------------------------------------------------------------
 
 def plays_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -195,9 +207,11 @@ REPLICA_MAX_BYTES = 64 * 1024 * 1024
 
 def plays_per_artist_on(wh) -> DataFrame:
     """(artist_id, name, plays): fact rows per artist id and name, each fact
-    row counted once per artists row of its id, over the stored, co-bucketed
-    tables (no shuffle for the count or the join)."""
-    per_id = wh.read("songplays").groupBy("artist_id").agg(_count("n"))
+    row counted once per artists row of its id, over the stored tables.
+
+    The fact is read as plain splittable files: many tasks count a hot artist, and
+    only one row per artist and task is shuffled."""
+    per_id = wh.read("songplays", bucketed=False).groupBy("artist_id").agg(_count("n"))
     joined = per_id.join(wh.read("artists").select("artist_id", "name"), "artist_id")
     return joined.groupBy("artist_id", "name").agg(F.sum("n").cast("bigint").alias("plays"))
 
@@ -215,10 +229,10 @@ def plays_per_song_on(wh, max_bytes: int = REPLICA_MAX_BYTES) -> DataFrame:
 def top_artists_on(wh, k: int = 8) -> DataFrame:
     """Top artist names over the stored tables.
 
-    The fact and ``artists`` are bucketed alike on artist_id, so the count per
-    artist id and its join to ``artists`` run without any shuffle.
+    The fact is read as plain splittable files, so that a hot artist is counted by many
+    tasks; only its counts per artist id are shuffled to ``artists``.
     """
-    return top_artists_from(wh.read("songplays"), wh.read("artists"), k)
+    return top_artists_from(wh.read("songplays", bucketed=False), wh.read("artists"), k)
 
 
 def top_songs_on(wh, k: int = 8, max_bytes: int = REPLICA_MAX_BYTES) -> DataFrame:
@@ -228,8 +242,6 @@ def top_songs_on(wh, k: int = 8, max_bytes: int = REPLICA_MAX_BYTES) -> DataFram
 
 
 def _stored_star(spark: SparkSession, source_dir: str):
-    from starmart.plans.etl import run_warehouse_job
-    from starmart.sources.warehouse import Warehouse
     wh = Warehouse.fresh(spark)
     run_warehouse_job(spark, source_dir, wh)
     return wh

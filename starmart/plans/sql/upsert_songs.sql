@@ -1,4 +1,4 @@
--- The songs dimension after each delivered song id is replaced by its newest body.
+-- The songs dimension after each delivered song id is replaced by its newest complete body.
 WITH parsed AS (
   SELECT file_path, modified_at, body,
          json_extract_string(body, '$.song_id') AS song_id,
@@ -17,7 +17,8 @@ songs AS (
   SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_meta WHERE song_id IS NOT NULL
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY modified_at DESC, file_path DESC, body DESC) AS r
-  FROM parsed WHERE song_id IS NOT NULL
+  FROM parsed WHERE song_id IS NOT NULL AND title IS NOT NULL AND artist_id IS NOT NULL
+    AND year IS NOT NULL AND duration IS NOT NULL
 )
 SELECT song_id, title, artist_id, year, duration FROM songs
 WHERE song_id NOT IN (SELECT song_id FROM ranked)

@@ -104,6 +104,13 @@ ARTISTS_SPEC = TableSpec("artists", ARTISTS, key=("artist_id",),
 TIME_SPEC = TableSpec("time", TIME, key=("start_time",),
                       sort_by=("start_time",))
 QUARANTINE_SPEC = TableSpec("quarantine", QUARANTINE)
+SONG_QUARANTINE_SPEC = TableSpec("song_quarantine", QUARANTINE)
+# What later deliveries brought, by file: a file delivered again replaces its rows.
+_FILE = (("file_path", S),)
+DELIVERED_EVENTS_SPEC = TableSpec("delivered_events", T.StructType(
+    _struct(*_FILE).fields + STAGING_EVENTS.fields))
+DELIVERED_SONGS_SPEC = TableSpec("delivered_songs", T.StructType(
+    _struct(*_FILE).fields + STAGING_SONGS.fields))
 # Latest attributes per user; the winning event's ts, file and line are kept so
 # that merging batches in any order gives the same rows.
 USERS_CURRENT = _struct(("user_id", I), ("first_name", S), ("last_name", S), ("gender", S),
@@ -119,6 +126,10 @@ USERS_LEVEL_HISTORY_SPEC = TableSpec("users_level_history", USERS_LEVEL_HISTORY,
 # Logged-in events kept for rebuilding level histories.
 USER_EVENTS_SPEC = TableSpec("user_events", _struct(("userId", S), ("ts", L), ("file_path", S),
                                                     ("line_no", I), ("level", S)))
+# Mergeable summaries of who listened, per day, level and location.
+LISTENER_SKETCHES_SPEC = TableSpec("listener_sketches", _struct(
+    ("day", T.DateType()), ("level", S), ("location", S), ("sketch", T.BinaryType())),
+    key=("day", "level", "location"), sort_by=("day",))
 # Files whose lines an incremental load has already taken in.
 LOADED_FILES_SPEC = TableSpec("loaded_files", _struct(("file_path", S)))
 

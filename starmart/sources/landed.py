@@ -34,9 +34,9 @@ def user_id_as_int(user_id: str | Column = "userId") -> Column:
     return F.nullif(c.cast("string"), F.lit("")).cast("int")
 
 
-def staging_events_from_log(log: DataFrame) -> DataFrame:
-    """Fit landed log rows to the ``staging_events`` layout (18 columns)."""
-    cols = []
+def staging_events_from_log(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Fit landed log rows to the ``staging_events`` layout (18 columns), after ``keep``."""
+    cols = [F.col(c) for c in keep]
     for f in STAGING_EVENTS.fields:
         if f.name == "userId":
             cols.append(user_id_as_int("userId").alias("userId"))
@@ -45,9 +45,9 @@ def staging_events_from_log(log: DataFrame) -> DataFrame:
     return log.select(*cols)
 
 
-def staging_songs_from_catalog(catalog: DataFrame) -> DataFrame:
-    """Fit landed catalog rows to the ``staging_songs`` layout (10 columns)."""
-    return catalog.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
+def staging_songs_from_catalog(catalog: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Fit landed catalog rows to the ``staging_songs`` layout (10 columns), after ``keep``."""
+    return catalog.select(*keep, *[F.col(f.name).cast(f.dataType).alias(f.name)
                             for f in STAGING_SONGS.fields])
 
 

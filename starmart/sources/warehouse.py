@@ -18,18 +18,25 @@ Layout comes from the table's :class:`~starmart.schema.TableSpec`:
 
 Required columns are checked inside the write: a NULL fails the job before
 anything is published.
+
+Several tables can change together: ``stage`` stores each new version unseen, and
+``publish`` first stores the list of them, then points the tables at them one by
+one. A run that stops before the list is stored has changed nothing; after that,
+``recover`` completes the list, so the tables always end up at one run's rows.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.schema import TableSpec
+from starmart.schema import SPECS, TableSpec
 
 DEFAULT_BUCKETS = 16
+PENDING = "pending_versions"  # tables that a run is publishing together
 # Upper bound of in-memory bytes per stored (compressed Parquet) byte.
 EXPANSION = 8
 
@@ -38,6 +45,15 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _plain(path: str) -> str:
+    """A folder's path without the scheme, which catalogs write in several ways."""
+    return re.sub(r"^[a-z0-9]+:/+", "/", path).rstrip("/")
+
+
+class StopRun(RuntimeError):
+    """Raised to stop a run after a named step (used to exercise restarts)."""
+
+
 def enforce_required(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Fail the job on a NULL in any required column of ``spec``."""
     cols = []
@@ -65,6 +81,7 @@ class Warehouse:
         info = {r[0]: r[1] for r in
                 spark.sql(f"DESCRIBE DATABASE {_quote(database)}").collect()}
         self.location = info.get("Location", location or "").rstrip("/")
+        self._made: set[str] = set()  # version folders written through this object
 
     @classmethod
     def fresh(cls, spark: SparkSession, prefix: str = "starmart",
@@ -105,7 +122,7 @@ class Warehouse:
         """Create ``spec`` as an empty table unless it exists (DDL only)."""
         if self.exists(spec.name):
             return
-        path = f"{self.location}/{spec.name}/{uuid.uuid4().hex[:16]}"
+        path = self._new_version(spec.name)
         cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}"
                          for f in spec.schema.fields)
         layout = ""
@@ -146,34 +163,102 @@ class Warehouse:
 
         With ``check_required`` a NULL in a required column fails the write.
         """
-        rows = enforce_required(df, spec) if check_required else df.select(
-            *[df[f.name].cast(f.dataType).alias(f.name) for f in spec.schema.fields])
         if mode == "append" and self.exists(spec.name):
-            self._writer(spec, rows).mode("append").format("parquet") \
-                .saveAsTable(self.qualified(spec.name))
+            self._writer(spec, self._fitted(spec, df, check_required)).mode("append") \
+                .format("parquet").saveAsTable(self.qualified(spec.name))
         elif mode in ("overwrite", "append"):
-            self._publish(spec, rows)
+            self._swap(spec.name, self.stage(spec, df, check_required))
         else:
             raise ValueError(f"unknown write mode {mode}")
-        if spec.replicated:
+        self._measure(spec.name)
+
+    @staticmethod
+    def _fitted(spec: TableSpec, df: DataFrame, check_required: bool) -> DataFrame:
+        return enforce_required(df, spec) if check_required else df.select(
+            *[df[f.name].cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+
+    def _measure(self, name: str) -> None:
+        """Refresh the statistics of a replicated table."""
+        if name in SPECS and SPECS[name].replicated:
             # File sizes only (no scan): enough to bound the table's size.
-            self.spark.sql(f"ANALYZE TABLE {self.qualified(spec.name)} COMPUTE STATISTICS NOSCAN")
+            self.spark.sql(f"ANALYZE TABLE {self.qualified(name)} COMPUTE STATISTICS NOSCAN")
+
+    def _new_version(self, name: str) -> str:
+        path = f"{self.location}/{name}/{uuid.uuid4().hex[:16]}"
+        self._made.add(path)
+        return path
 
-    def _publish(self, spec: TableSpec, rows: DataFrame) -> None:
-        version = uuid.uuid4().hex[:16]
-        path = f"{self.location}/{spec.name}/{version}"
-        staged = f"{spec.name}__{version}"
-        (self._writer(spec, rows).mode("error").format("parquet")
+    def stage(self, spec: TableSpec, df: DataFrame, check_required: bool = True) -> str:
+        """Store ``df`` as a new version of ``spec.name`` that readers don't see yet.
+
+        Returns the name of the catalog table that holds it until it is published.
+        """
+        path = self._new_version(spec.name)
+        staged = f"{spec.name}__{path.rpartition('/')[2]}"
+        (self._writer(spec, self._fitted(spec, df, check_required)).mode("error").format("parquet")
          .option("path", path).saveAsTable(self.qualified(staged)))
-        target = self.qualified(spec.name)
-        if self.exists(spec.name) and self._bucket_count(spec.name) == self._bucket_count(staged):
-            self.spark.sql(f"ALTER TABLE {target} SET LOCATION '{path}'")
+        return staged
+
+    def _swap(self, name: str, staged: str) -> None:
+        """Point table ``name`` at the rows of ``staged``; may be repeated after a stop."""
+        if not self.exists(staged):
+            return
+        target = self.qualified(name)
+        if self.exists(name) and self._bucket_count(name) == self._bucket_count(staged):
+            self.spark.sql(f"ALTER TABLE {target} SET LOCATION '{self.current_location(staged)}'")
             self.drop(staged)
             self.spark.sql(f"REFRESH TABLE {target}")
         else:
-            self.drop(spec.name)
+            self.drop(name)
             self.spark.sql(f"ALTER TABLE {self.qualified(staged)} RENAME TO {target}")
 
+    def publish(self, staged: dict[str, str], stop_after: str | None = None) -> None:
+        """Make the staged versions (table name: staged name) current, all of them.
+
+        ``stop_after`` ends the run after that table, to exercise restarts.
+        """
+        (self.spark.createDataFrame(list(staged.items()), "table_name string, staged string")
+         .coalesce(1).write.option("path", self._new_version(PENDING))
+         .saveAsTable(self.qualified(PENDING)))
+        self.recover(stop_after)
+
+    def recover(self, stop_after: str | None = None) -> None:
+        """Complete the publication of a run that stopped within it, if there is one."""
+        if not self.exists(PENDING):
+            return
+        for name, staged in self.read(PENDING).collect():
+            self._swap(name, staged)
+            self._measure(name)
+            if name == stop_after:
+                raise StopRun(f"run stopped after {name}")
+        self.drop(PENDING)
+
+    def remove_replaced(self) -> list[str]:
+        """Delete the version folders that this object wrote and no table uses any more.
+
+        Versions that a stopped run staged but never published count as unused.
+        Returns the other unused version folders of the tables: earlier runs wrote them,
+        so they are left for their owner to delete.
+        """
+        tables = [t.name for t in self.spark.catalog.listTables(self.database) if not t.isTemporary]
+        for staged in [t for t in tables if "__" in t]:
+            self.drop(staged)
+            tables.remove(staged)
+        used = {_plain(self.current_location(t)) for t in tables}
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        conf = self.spark._jsc.hadoopConfiguration()
+        made, left = {_plain(p) for p in self._made}, []
+        for name in {*tables, PENDING}:
+            folder = hadoop.Path(f"{self.location}/{name}")
+            store = folder.getFileSystem(conf)
+            for found in (store.listStatus(folder) if store.exists(folder) else []):
+                path = _plain(found.getPath().toString())
+                if path not in used and path in made:
+                    store.delete(found.getPath(), True)
+                elif path not in used:
+                    left.append(path)
+        return left
+
     # -- reading helpers ----------------------------------------------------
     def size_in_bytes(self, name: str) -> int | None:
         """The measured size of a table from its catalog statistics, if any."""

@@ -40,10 +40,12 @@ def test_play_filter_and_columns_reach_the_scan(spark):
     assert "registration" not in scan and "firstName" not in scan
 
 
-def test_colocated_count_needs_no_shuffle_on_artist(stored):
-    text = plan(reports.top_artists_on(stored))
-    assert "Bucketed: true" in text
-    assert "hashpartitioning(artist_id" not in text
+def test_hot_artist_is_counted_by_many_tasks(stored):
+    text = plan(reports.plays_per_artist_on(stored))
+    fact = next(line for line in text.splitlines() if "struct<artist_id:string>" in line)
+    assert "Bucketed: true" not in fact
+    # Counted per task first: what is shuffled holds one row per artist and task.
+    assert text.index("partial_count(1)") > text.index("hashpartitioning(artist_id")
 
 
 def test_unbucketed_read_splits_the_fact(stored):
