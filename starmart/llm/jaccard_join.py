@@ -123,72 +123,72 @@ def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def _suspects(sets: DataFrame, percent: int) -> DataFrame:
-    """(doc_id, digest) of the distinct sets that may have a partner."""
+    """(doc_id, text_hash, digest) of one row for each distinct set that may have a partner."""
     unique = (sets.select("digest", F.explode("zone").alias("token")).groupBy("token")
               .agg(F.min("digest").alias("digest"), F.max("digest").alias("other"))
               .where("digest = other").groupBy("digest").agg(F.count(F.lit(1)).alias("alone")))
     distinct = sets.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
+        F.min(F.struct("doc_id", "text_hash")).alias("row"), F.first("n_shingles").alias("n"))
     spare = F.expr(f"n - (n * {percent} + 99) div 100")
     return distinct.join(unique, "digest", "left").where(
-        F.coalesce("alone", F.lit(0)) <= spare).select("doc_id", "digest")
+        F.coalesce("alone", F.lit(0)) <= spare).select("row.*", "digest")
 
 
 def _loose_classes(full: DataFrame, percent: int) -> DataFrame:
-    """(doc_id, group_id): classes outside which nothing can be linked."""
+    """(digest, group_id): classes outside which nothing can be linked."""
     in_zone = F.col("token").between(0, (1 << (64 - ZONE_BITS)) - 1)
     # One row for each document with its number of shingles held by no other, and
     # one for each common shingle of the zone with its number of documents.
     tally = materialize(
-        full.select("doc_id", F.explode("tokens").alias("token")).groupBy("token")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"))
+        full.select("digest", F.explode("tokens").alias("token")).groupBy("token")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("digest").alias("digest"))
         .where((F.col("n") == 1) | in_zone)
-        .groupBy(F.when(F.col("n") == 1, F.col("doc_id")).alias("doc_id"),
+        .groupBy(F.when(F.col("n") == 1, F.col("digest")).alias("digest"),
                  F.when(F.col("n") > 1, F.col("token")).alias("token"))
         .agg(F.sum("n").alias("n")))
-    alone = tally.where("token is null").select("doc_id", F.col("n").alias("alone"))
+    alone = tally.where("token is null").select("digest", F.col("n").alias("alone"))
     common = tally.where("token is not null").select("token", "n")
-    kept = (full.join(alone, "doc_id", "left")
+    kept = (full.join(alone, "digest", "left")
             .withColumn("most", F.expr(f"size(tokens) - (size(tokens) * {percent} + 99) div 100"))
             .where(F.coalesce("alone", F.lit(0)) <= F.col("most")))
     # Rarest first: shingles of the zone by count, then, where these are too few, others.
     zone = F.filter("tokens", lambda t: t.between(0, (1 << (64 - ZONE_BITS)) - 1))
-    offered = kept.select("doc_id", "most", F.explode(
+    offered = kept.select("digest", "most", F.explode(
         F.when(F.size(zone) > F.col("most"), zone).otherwise(F.col("tokens"))).alias("token"))
     order = F.struct(F.when(in_zone, F.coalesce("n", F.lit(1))).otherwise(1 << 40).alias("n"), "token")
     rare = materialize(
-        offered.join(common, "token", "left").groupBy("doc_id", "most")
+        offered.join(common, "token", "left").groupBy("digest", "most")
         .agg(F.sort_array(F.collect_list(order)).alias("tokens"))
-        .select("doc_id", F.explode(F.slice("tokens", F.lit(1), (F.col("most") + 1).cast("int"))).alias("t"))
-        .where("t.n > 1").select("doc_id", "t.token"))
-    hubs = (rare.groupBy("token").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
+        .select("digest", F.explode(F.slice("tokens", F.lit(1), (F.col("most") + 1).cast("int"))).alias("t"))
+        .where("t.n > 1").select("digest", "t.token"))
+    hubs = (rare.groupBy("token").agg(F.min("digest").alias("hub"), F.max("digest").alias("last"))
             .where("hub < last").select("token", "hub"))
-    return connected_components(rare.join(hubs, "token").select("doc_id", "hub"), "doc_id", "hub")
+    return connected_components(rare.join(hubs, "token").select("digest", "hub"), "digest", "hub")
 
 
 def _links(full: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """(doc_id, hub) links that connect the true classes within the loose ones."""
+    """(digest, hub) links that connect the true classes within the loose ones."""
     sizes = classes.groupBy("group_id").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(BLOCK)).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    own = F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int")
     # Each document meets every other block of its class, or only its own if that is all.
     pairs = F.when(F.col("blocks") == 1, F.array(F.struct(F.lit(0).alias("a"), F.lit(0).alias("b")))
                    ).otherwise(F.transform(
                        F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: j != F.col("own")),
                        lambda j: F.struct(F.least(j, F.col("own")).alias("a"),
                                           F.greatest(j, F.col("own")).alias("b"))))
-    dealt = (full.join(classes.join(sizes, "group_id").withColumn("own", own), "doc_id")
-             .select("group_id", F.explode(pairs).alias("pair"), "doc_id", "tokens"))
-    kind = full.schema["doc_id"].dataType.simpleString()
+    dealt = (full.join(classes.join(sizes, "group_id").withColumn("own", own), "digest")
+             .select("group_id", F.explode(pairs).alias("pair"), "digest", "tokens"))
+    kind = full.schema["digest"].dataType.simpleString()
 
     def link(table: pa.Table) -> pa.Table:
-        ids = table.column("doc_id")
+        ids = table.column("digest")
         found = link_sets([np.sort(np.array(t, np.int64).view(np.uint64))
                            for t in table.column("tokens").to_pylist()], percent)
-        return pa.table({"doc_id": ids.take(pa.array([j for _, j in found], pa.int64())),
+        return pa.table({"digest": ids.take(pa.array([j for _, j in found], pa.int64())),
                          "hub": ids.take(pa.array([i for i, _ in found], pa.int64()))})
 
-    return dealt.groupBy("group_id", "pair").applyInArrow(link, f"doc_id {kind}, hub {kind}")
+    return dealt.groupBy("group_id", "pair").applyInArrow(link, f"digest {kind}, hub {kind}")
 
 
 def similar_classes(docs: DataFrame, size: int, percent: int, id_col: str = "doc_id",
@@ -199,31 +199,37 @@ def similar_classes(docs: DataFrame, size: int, percent: int, id_col: str = "doc
     ``percent`` of all shingles in either; component_id is the smallest id that is
     reachable by links.
     """
-    rows = keyed_text(docs, id_col, text_col)
+    # Ids may repeat or be NULL: inside, a distinct set of shingles goes by its digest, and
+    # a row by its id and text.
+    rows = keyed_text(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
 
-    def describe(doc_id, text):
+    def describe(doc_id, text, text_hash):
         sets = [shingles(t, size) for t in text]
-        return {"doc_id": doc_id, "n_shingles": [len(s) for s in sets],
+        return {"doc_id": doc_id, "text_hash": text_hash, "n_shingles": [len(s) for s in sets],
                 "digest": [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) for s in sets],
                 "zone": [s[:np.searchsorted(s, np.uint64(1 << (64 - ZONE_BITS)))].view(np.int64)
                          for s in sets]}
 
-    sets = materialize(map_rows(rows, f"doc_id {kind}, n_shingles bigint, digest bigint, "
+    sets = materialize(map_rows(rows, f"doc_id {kind}, text_hash bigint, n_shingles bigint, digest bigint, "
                                 "zone array<bigint>", describe))
     suspects = materialize(_suspects(sets, percent))
     few = suspects.count() <= BROADCAST_ROWS
+    chosen = (F.broadcast(suspects) if few else suspects).alias("chosen")
     full = materialize(map_rows(
-        rows.join(F.broadcast(suspects) if few else suspects, "doc_id").select("doc_id", "digest", "text"),
-        f"doc_id {kind}, digest bigint, tokens array<bigint>",
-        lambda doc_id, digest, text: {"doc_id": doc_id, "digest": digest, "tokens": [
+        rows.alias("row").join(chosen, F.expr("row.text_hash = chosen.text_hash AND row.doc_id <=> chosen.doc_id"))
+        .select("digest", "text"),
+        "digest bigint, tokens array<bigint>",
+        lambda digest, text: {"digest": digest, "tokens": [
             shingles(t, size).view(np.int64) for t in text]}).dropDuplicates(["digest"]))
     links = materialize(_links(full, _loose_classes(full, percent), percent))
-    classes = connected_components(links.union(links.select("hub", "hub")), "doc_id", "hub")
+    classes = connected_components(links.union(links.select("hub", "hub")), "digest", "hub")
     members = (sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("least"))
-               .join(classes.withColumnRenamed("doc_id", "least"), "least", "left")
-               .select("digest", F.coalesce("group_id", "least").alias("component_id")))
-    return sets.drop("zone").join(members, "digest", "left").select(
+               .join(classes, "digest", "left"))
+    named = members.where("group_id is not null").groupBy("group_id").agg(F.min("least").alias("first"))
+    members = members.join(named, "group_id", "left").select(
+        "digest", F.coalesce("first", "least").alias("component_id"))
+    return sets.join(members, "digest", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
         .alias("component_id"))

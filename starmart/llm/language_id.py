@@ -17,10 +17,10 @@ Ties go to the language that sorts first. Repeated rows are scored alike.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +31,7 @@ BUCKETS = 1 << 13
 GRAMS = (3, 4)
 PIECE = 1 << 20  # bytes of one text that are hashed at a time
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _KEEP = np.array([b if chr(b).isalpha() or b >= 128 else 32 for b in range(256)], np.uint8)
 
 

@@ -3,12 +3,12 @@
 Documents are tokenized, closed with an end id and cut into pieces only where
 they are longer than a sequence. Which sequence a piece goes to depends on its
 length alone, so the plan is made over the number of pieces of each length (at
-most one number per length, whatever the size of the corpus): the largest piece
-left is completed with the filling that wastes least, found by branch and bound.
-The best-fit filling is the incumbent. Where it wastes room, the totals that shorter
-pieces can reach bound every branch (length, how many) exactly: only branches that
-lead to the least waste are entered, those with larger pieces first, as they dominate
-smaller pieces of the same total. A filling is used as often as its pieces last.
+most one number per length, whatever the size of the corpus). A first plan fills
+sequences around the largest piece left, by best fit and by least waste. Where it needs
+more sequences than the total length does, branch and bound tries to save one: it
+enumerates the undominated completions of each sequence and leaves a branch as soon as
+it wastes more than one sequence less allows. The first plan stands until a better one is
+found, so the result never needs more sequences than best fit.
 
 Spark numbers the pieces of each length (spread over salts, as one length may be
 very common), and each piece looks up the sequence planned for its number.
@@ -23,7 +23,9 @@ import json
 import os
 import struct
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -162,8 +164,8 @@ def best_filling(room: int, lengths: list[int], left: dict[int, int]) -> list[tu
     return best
 
 
-def plan_sequences(counts: dict[int, int], size: int = SEQUENCE) -> list[tuple[list[int], int]]:
-    """Fillings and how many sequences use each, for ``counts`` pieces by length."""
+def least_waste_plan(counts: dict[int, int], size: int) -> list[tuple[list[int], int]]:
+    """Fill one sequence after another, around the largest piece left, with least waste."""
     left = {n: c for n, c in counts.items() if c > 0}
     lengths = sorted(left)
     plan = []
@@ -182,6 +184,126 @@ def plan_sequences(counts: dict[int, int], size: int = SEQUENCE) -> list[tuple[l
     return plan
 
 
+def best_fit_plan(counts: dict[int, int], size: int) -> list[tuple[list[int], int]]:
+    """Put pieces, largest first, where they leave the least room.
+
+    Sequences with one filling are kept together, so the work depends on the number
+    of different lengths, not of pieces.
+    """
+    groups: list[tuple[int, list[int], int]] = []  # (room, filling, how many), by room
+    for length in sorted((n for n, c in counts.items() if c > 0), reverse=True):
+        pieces = counts[length]
+        while pieces:
+            at = bisect_left(groups, length, key=lambda g: g[0])
+            room, filling, times = groups.pop(at) if at < len(groups) else (size, [], pieces)
+            each = min(room // length, pieces)
+            used = min(times, pieces // each)
+            pieces -= used * each
+            if filling and times > used:
+                insort(groups, (room, filling, times - used), key=lambda g: g[0])
+            insort(groups, (room - each * length, filling + [length] * each, used), key=lambda g: g[0])
+    return [(filling, times) for _, filling, times in groups]
+
+
+def completions(room: int, lengths: list[int], left: dict[int, int], steps: Iterator[int]
+                ) -> Iterator[list[int]]:
+    """Undominated fillings of ``room``; ``lengths`` is descending.
+
+    Each filling looked at takes one of ``steps``; without any left, the rest is skipped.
+
+    A filling is dominated if a piece left out fits in the place of some that it holds and
+    is at least as long as these together: the smaller pieces are easier to place later.
+    """
+    def fill(at: int, room: int, held: list[int]) -> Iterator[tuple[int, list[int]]]:
+        if at == len(lengths):
+            yield room, held
+            return
+        length = lengths[at]
+        for n in range(min(left[length], room // length), -1, -1):
+            yield from fill(at + 1, room - n * length, held + [length] * n)
+
+    for (waste, held), _ in zip(fill(0, room, []), steps):
+        sums = {0: 0}  # total of some held pieces -> most pieces that give it
+        for length in held:
+            for total, n in list(sums.items()):
+                sums[total + length] = max(sums.get(total + length, 0), n + 1)
+        if not any(left[x] > held.count(x) and any(
+                x - waste <= total <= x and (total < x or n > 1) for total, n in sums.items())
+                for x in lengths):
+            yield held
+
+
+def complete_bins(counts: dict[int, int], size: int, limit: int, steps: int) -> list[list[int]] | None:
+    """Fillings of at most ``limit`` sequences for all pieces, or None if none were found.
+
+    Branch and bound: each level completes a sequence around the largest piece left. A
+    branch ends where the waste so far exceeds what ``limit`` sequences can afford. The search
+    gives up after it has looked at ``steps`` fillings.
+    """
+    left = {n: c for n, c in counts.items() if c > 0}
+    spare = [limit * size - sum(n * c for n, c in left.items())]
+    done: list[list[int]] = []
+    open_branches: list[Iterator[list[int]]] = []
+    ahead = iter(range(steps))
+
+    def branches() -> Iterator[list[int]]:
+        lengths = sorted((n for n, c in left.items() if c), reverse=True)
+        left[lengths[0]] -= 1
+        found = list(completions(size - lengths[0], lengths, left, ahead))
+        left[lengths[0]] += 1
+        return iter(sorted(([lengths[0], *held] for held in found), key=sum, reverse=True))
+
+    while spare[-1] >= 0:
+        if not any(left.values()):
+            return done
+        if len(open_branches) == len(done):
+            open_branches.append(branches())
+        filling = next(open_branches[-1], None)
+        if filling is None or size - sum(filling) > spare[-1]:  # the others waste more
+            open_branches.pop()
+            if not done:
+                return None
+            spare.pop()
+            for n in done.pop():
+                left[n] += 1
+            continue
+        done.append(filling)
+        spare.append(spare[-1] - size + sum(filling))
+        for n in filling:
+            left[n] -= 1
+    return None
+
+
+def plan_sequences(counts: dict[int, int], size: int = SEQUENCE, tail: int = 24, steps: int = 20_000
+                   ) -> list[tuple[list[int], int]]:
+    """Fillings and how many sequences use each, for ``counts`` pieces by length.
+
+    The incumbent is the better of two plans, least waste and best fit. While it needs more
+    sequences than the total length does, bin completion looks for a plan with one less,
+    over the ``tail`` sequences with the most waste (few pieces: over all of them).
+    """
+    def needed(plan: list[tuple[list[int], int]]) -> int:
+        return sum(times for _, times in plan)
+
+    plan = min(least_waste_plan(counts, size), best_fit_plan(counts, size), key=needed)
+    least = -(-sum(n * c for n, c in counts.items()) // size)
+    while needed(plan) > least:
+        plan.sort(key=lambda p: sum(p[0]))
+        kept, again, room = [], Counter(), tail
+        for filling, times in plan:
+            taken = min(times, room)
+            room -= taken
+            for n in filling:
+                again[n] += taken
+            if times > taken:
+                kept.append((filling, times - taken))
+        better = complete_bins(again, size, tail - room - 1, steps)
+        if better is None:
+            break
+        plan = kept + [(filling, 1) for filling in better]
+    return plan
+
+
 def pack(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to stored pieces with a ``length``.
 

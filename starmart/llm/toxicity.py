@@ -8,8 +8,8 @@ insult beside the mention of a group.
 
 The model is trained in numpy on a bounded sample of labelled texts. Terms are
 screened first: over that sample Spark counts how many toxic and other texts hold
-each term, and only the most telling terms get parameters. All other terms are
-unknown to the model and add nothing.
+each term, and every term whose toxic share chance doesn't explain gets parameters. All
+other terms are unknown to the model and add nothing.
 
 Defined results: NULL and empty texts have no terms and get the base score;
 without labelled texts every score is 0. Repeated rows are scored alike.
@@ -61,7 +61,7 @@ class ToxicityModel:
 
 
 def fit(x: np.ndarray, y: np.ndarray, dim: int = 4, epochs: int = 90, rate: float = 0.1,
-        decay: float = 3e-4, pair_decay: float = 1e-2, dropout: float = 0.4,
+        decay: float = 3e-4, pair_decay: float = 1e-3, dropout: float = 0.4,
         seed: int = 7) -> tuple[float, np.ndarray, np.ndarray]:
     """Train on 0/1 rows ``x`` (texts, terms) and 0/1 labels ``y`` by log loss.
 
@@ -95,9 +95,14 @@ def fit(x: np.ndarray, y: np.ndarray, dim: int = 4, epochs: int = 90, rate: floa
 
 
 def train(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id",
-          text_col: str = "text", per_label: int = 6000, terms: int = 512
+          text_col: str = "text", per_label: int = 6000, min_distance: float = 5.0
           ) -> ToxicityModel | None:
-    """Fit on about ``per_label`` texts of each label, with ``terms`` parameters.
+    """Fit on about ``per_label`` texts of each label.
+
+    A term gets parameters if the toxic share of its texts is at least ``min_distance``
+    standard deviations from the overall one: however many such terms there are, they
+    are those that chance doesn't explain. A term that is toxic only beside another one
+    shows in that share too.
 
     ``labels`` holds one 0/1 label per ``id_col``; its bounded sample is
     broadcast to the texts, which therefore are not shuffled.
@@ -122,7 +127,7 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc
                 / F.sqrt(F.col("n") * F.lit(rate * (1 - rate))))
     telling = (sample.select("label", F.explode("terms").alias("term")).groupBy("term")
                .agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("toxic"))
-               .where("n >= 3").orderBy(distance.desc(), "term").limit(terms).collect())
+               .where((F.col("n") >= 3) & (distance >= min_distance)).orderBy("term").collect())
     places = {r["term"]: i for i, r in enumerate(telling)}
     if not places:
         return None

@@ -9,7 +9,10 @@ import uuid
 import numpy as np
 import pytest
 from pyarrow import fs
+from pyspark.sql import Row
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starmart.llm import exact_dedup, jaccard_join, warc
 
 
@@ -100,3 +103,46 @@ def test_look_alike_bytes_are_no_record(scratch_dir):
     with fs.LocalFileSystem().open_input_file(path) as source:
         found = list(warc.scan_range(warc.BlockReader(source), 0, 1 << 20))
     assert [warc.parse(c)["payload"] for c in found] == [b"payload"]
+
+
+def test_different_texts_with_one_key_are_chained(spark):
+    texts = ["a", "b", "a", "c", None, "b", "b"]
+    got = exact_dedup.mark_duplicates(_docs(spark, texts), key=F.lit(7).cast("bigint")).collect()
+    assert {r.doc_id: (r.keep_id, r.group_size) for r in got} == {
+        0: (2, 2), 1: (6, 3), 2: (2, 2), 3: (3, 1), 4: (4, 1), 5: (6, 3), 6: (6, 3)}
+    rows = _docs(spark, texts[:4]).select("doc_id", F.lit(7).cast("bigint").alias("key"), "text")
+    index = exact_dedup.build_index(rows, exact_dedup.directory(rows, 1)).collect()
+    assert sorted(r.chain for r in index) == [1, 2, 3]
+
+
+def test_repeated_and_missing_ids_keep_their_links(spark):
+    base = [f"w{i}" for i in range(60)]
+    near = [" ".join(base[:i] + ["x"] + base[i + 1:]) for i in (0, 59)]
+    rows = [(5, "quite another text"), (5, near[0]), (8, near[1]), (None, " ".join(base)), (None, "alone"),
+            (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    got = jaccard_join.similar_classes(docs, 3, 80).collect()
+    assert sorted(map(str, got)) == sorted(map(str, [
+        Row(doc_id=5, n_shingles=1, component_id=5), Row(doc_id=5, n_shingles=58, component_id=5),
+        Row(doc_id=8, n_shingles=58, component_id=5), Row(doc_id=None, n_shingles=58, component_id=5),
+        Row(doc_id=None, n_shingles=1, component_id=None), Row(doc_id=None, n_shingles=0, component_id=None)]))
+
+
+def test_pipeline_stages_keep_one_of_each_text(spark):
+    draw = random.Random(9)
+
+    def text():
+        return " ".join(draw.choices(["the", "house", "was", "old", "and", "stood", "by", "river"], k=80))
+
+    one, two = text(), text()
+    near = one.rsplit(" ", 1)[0] + " end"
+    rows = [(1, one), (1, one), (None, one), (None, two), (2, near), (3, None), (3, "12 34")]
+    docs = spark.createDataFrame([(*r, "en", "s", 0, 7) for r in rows],
+                                 "doc_id bigint, text string, lang string, source string, n_chars bigint, kept int")
+    stages = dict(corpus_pipeline.STAGES)
+    known = stages["language_id"](spark, docs, "")
+    assert known.columns == docs.columns and known.count() == 5
+    exact = stages["exact_dedup"](spark, known, "")
+    assert sorted(r.text for r in exact.collect()) == sorted([one, two, near])
+    left = stages["jaccard_join"](spark, exact, "").collect()
+    assert len(left) == 2 and two in {r.text for r in left}
