@@ -3,39 +3,47 @@
 Each stage takes ``(spark, docs, source_dir)`` and returns a DataFrame; it is
 written as Parquet and read again as the next stage's ``docs``. All stages but the
 last return the columns of ``docs``. Extra columns are carried along. NULL texts
-count as texts without language, so the first stage removes them.
+count as texts without language, so the first stage removes them. Rows that repeat an
+id, or have none, are documents like any other.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.llm import exact_dedup, jaccard_join, language_id, packing, secret_scan
 from starmart.llm.common import map_rows, read_table
 from starmart.session import materialize
 
 
-def _keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is among the ``doc_id`` of ``chosen``."""
-    return docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+def _choose(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows of ``docs`` whose ``row_key`` is among the ``doc_id`` that ``choose`` returns.
+
+    Ids may repeat or be NULL, so each row gets a key of its own, stored with it.
+    """
+    keyed = materialize(docs.withColumn("row_key", F.monotonically_increasing_id()))
+    chosen = choose(keyed).select(F.col("doc_id").alias("row_key"))
+    return keyed.join(chosen, "row_key", "left_semi").select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents in which no language is recognised."""
     model = language_id.train(docs, "text", "lang", "doc_id")
-    rejected = language_id.identify(docs, model).where("rejected").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return _choose(docs, lambda keyed: language_id.identify(keyed, model, id_col="row_key").where("not rejected"))
 
 
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Of documents with equal texts keep the one with the largest id."""
-    return _keep(docs, exact_dedup.mark_duplicates(docs).where("kept"))
+    """Of documents with equal texts keep one."""
+    return _choose(docs, lambda keyed: exact_dedup.mark_duplicates(keyed, id_col="row_key").where("kept"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of each class that shares 80% of its five-word shingles."""
-    classes = jaccard_join.similar_classes(docs, size=5, percent=80)
-    return _keep(docs, classes.where("doc_id = component_id"))
+    return _choose(docs, lambda keyed: jaccard_join.similar_classes(
+        keyed, size=5, percent=80, id_col="row_key").where("doc_id = component_id"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
