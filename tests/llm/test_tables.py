@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starmart.llm import exact_dedup, jaccard_join, warc
+from starmart.session import materialize
 
 
 def _docs(spark, texts):
@@ -137,12 +138,13 @@ def test_pipeline_stages_keep_one_of_each_text(spark):
     one, two = text(), text()
     near = one.rsplit(" ", 1)[0] + " end"
     rows = [(1, one), (1, one), (None, one), (None, two), (2, near), (3, None), (3, "12 34")]
-    docs = spark.createDataFrame([(*r, "en", "s", 0, 7) for r in rows],
-                                 "doc_id bigint, text string, lang string, source string, n_chars bigint, kept int")
+    docs = materialize(spark.createDataFrame(
+        [(*r, "en", "s", 0, 7) for r in rows],
+        "doc_id bigint, text string, lang string, source string, n_chars bigint, kept int"))
     stages = dict(corpus_pipeline.STAGES)
-    known = stages["language_id"](spark, docs, "")
+    known = materialize(stages["language_id"](spark, docs, ""))
     assert known.columns == docs.columns and known.count() == 5
-    exact = stages["exact_dedup"](spark, known, "")
+    exact = materialize(stages["exact_dedup"](spark, known, ""))
     assert sorted(r.text for r in exact.collect()) == sorted([one, two, near])
     left = stages["jaccard_join"](spark, exact, "").collect()
     assert len(left) == 2 and two in {r.text for r in left}
