@@ -1,7 +1,7 @@
 """A corpus made ready for training: STAGES in order, each on what the last kept.
 
-Each stage takes ``(spark, docs, source_dir)`` and returns a DataFrame; it is
-written as Parquet and read again as the next stage's ``docs``. All stages but the
+Each stage takes ``(spark, docs, source_dir)``, where ``docs`` is read from Parquet files, and
+returns a DataFrame; it is written as Parquet and read again as the next stage's ``docs``. All stages but the
 last return the columns of ``docs``. Extra columns are carried along. NULL texts
 count as texts without language, so the first stage removes them. Rows that repeat an
 id, or have none, are documents like any other.
@@ -22,9 +22,10 @@ from starmart.session import materialize
 def _choose(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Rows of ``docs`` whose ``row_key`` is among the ``doc_id`` that ``choose`` returns.
 
-    Ids may repeat or be NULL, so each row gets a key of its own, stored with it.
+    Ids may repeat or be NULL, so a row goes by its place: its file and its number there.
     """
-    keyed = materialize(docs.withColumn("row_key", F.monotonically_increasing_id()))
+    place = F.concat(F.hex(F.xxhash64("_metadata.file_path")), F.lit(":"), F.col("_metadata.row_index"))
+    keyed = docs.withColumn("row_key", place)
     chosen = choose(keyed).select(F.col("doc_id").alias("row_key"))
     return keyed.join(chosen, "row_key", "left_semi").select(*docs.columns)
 
