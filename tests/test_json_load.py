@@ -82,9 +82,9 @@ def test_failed_load_publishes_nothing(spark):
 
 def test_song_bodies_by_name(spark):
     bodies = [
-        json.dumps({"num_songs": 1, "artist_id": "AR1", "artist_latitude": None,
-                    "artist_longitude": None, "artist_location": "", "artist_name": "Ana",
-                    "song_id": "SO1", "title": "One ", "duration": 152.92036, "year": 0}),
+        json.dumps({"title": "One ", "duration": 187.40625, "song_id": "SO1", "artist_name": "Ana",
+                    "artist_id": "AR1", "artist_location": "", "year": 0, "num_songs": 1,
+                    "artist_longitude": None, "artist_latitude": None}),
         json.dumps({"year": "1999", "title": "Two", "song_id": "SO2", "unknown": [1],
                     "duration": "200.25", "artist_name": "Bo", "artist_id": "AR2"}),
     ]
@@ -92,7 +92,7 @@ def test_song_bodies_by_name(spark):
                                    for i, b in enumerate(bodies)], SONG_FILES)
     got = {r.song_id: r for r in load_song_bodies(files).collect()}
     assert got["SO1"].artist_location == "" and got["SO1"].title == "One "
-    assert got["SO1"].duration == 152.92036 and got["SO1"].year == 0
+    assert got["SO1"].duration == 187.40625 and got["SO1"].year == 0
     assert got["SO2"].year == 1999 and got["SO2"].duration == 200.25
     assert got["SO2"].num_songs is None and got["SO2"].artist_latitude is None
 
