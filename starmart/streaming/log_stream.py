@@ -62,20 +62,24 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Store a micro-batch in its own folder; a repeated batch replaces itself."""
     df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
 
 # -- exactly-once ingest -----------------------------------------------------------------
 
-def _register_batch(spark: SparkSession, table: str, staging_path: str, batch_id: int) -> None:
-    """Expose the staging folder as a table partitioned by batch and add this
-    batch's partition to it (a metadata update; idempotent on replay)."""
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in
-                     [T.StructField("file_path", T.StringType()),
-                      T.StructField("line_no", T.IntegerType())] + STAGING_EVENTS.fields)
+STAGED_LINES = T.StructType([T.StructField("file_path", T.StringType()),
+                             T.StructField("line_no", T.IntegerType())] + STAGING_EVENTS.fields)
+
+
+def register_batch(spark: SparkSession, table: str, path: str, batch_id: int,
+                   schema: T.StructType) -> None:
+    """Expose the folder of :func:`write_batch` as a table partitioned by batch and add
+    this batch's partition to it (a metadata update; idempotent on replay)."""
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}, batch_id INT) USING parquet "
-              f"PARTITIONED BY (batch_id) LOCATION '{staging_path}'")
+              f"PARTITIONED BY (batch_id) LOCATION '{path}'")
     spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (batch_id={batch_id})")
 
 
@@ -92,7 +96,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, paths: list[str], staging_path
         classified = classified_lines(batch, paths)
         bad = classified.filter(F.col("reason").isNotNull()).select(
             *LINE_KEY, F.col("_text").alias("line"), "reason")
-        _write_batch(bad, quarantine_path, batch_id)
+        write_batch(bad, quarantine_path, batch_id)
         good = (classified.filter(F.col("reason").isNull())
                 .select(*LINE_KEY, *STAGING_EVENTS.fieldNames())
                 .dropDuplicates(LINE_KEY))
@@ -113,10 +117,10 @@ def ingest_batch(batch: DataFrame, batch_id: int, paths: list[str], staging_path
                            .join(F.broadcast(files), "file_path", "left_semi")
                            .select(*LINE_KEY))
                 good = good.join(earlier, LINE_KEY, "left_anti")
-        _write_batch(good, staging_path, batch_id)
-        _write_batch(files, index_path, batch_id)
+        write_batch(good, staging_path, batch_id)
+        write_batch(files, index_path, batch_id)
         if table:
-            _register_batch(spark, table, staging_path, batch_id)
+            register_batch(spark, table, staging_path, batch_id, STAGED_LINES)
     finally:
         batch.unpersist()
 
@@ -140,9 +144,7 @@ def read_staged(spark: SparkSession, staging_path: str) -> DataFrame:
     staged = _read_or_none(spark, staging_path)
     cols = [*LINE_KEY, *STAGING_EVENTS.fieldNames()]
     if staged is None:
-        schema = T.StructType([T.StructField("file_path", T.StringType()),
-                               T.StructField("line_no", T.IntegerType())] + STAGING_EVENTS.fields)
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], STAGED_LINES)
     return staged.select(*cols)
 
 
@@ -160,7 +162,7 @@ def start_hourly_song_plays(lines: DataFrame, paths: list[str], changelog_path:
                             checkpoint_location: str, available_now: bool = True) -> StreamingQuery:
     """Start the hourly play counts; each batch appends its updated rows."""
     writer = (hourly_song_plays(lines, paths).writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: _write_batch(df, changelog_path, bid))
+              .foreachBatch(lambda df, bid: write_batch(df, changelog_path, bid))
               .option("checkpointLocation", checkpoint_location))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -251,7 +253,7 @@ def start_sessionize(lines: DataFrame, paths: list[str], changelog_path: str,
                      checkpoint_location: str, available_now: bool = True) -> StreamingQuery:
     """Start the sessionization; each batch appends its session changes."""
     writer = (sessionize(lines, paths).writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: _write_batch(df, changelog_path, bid))
+              .foreachBatch(lambda df, bid: write_batch(df, changelog_path, bid))
               .option("checkpointLocation", checkpoint_location))
     if available_now:
         writer = writer.trigger(availableNow=True)

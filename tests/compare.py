@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-LANDED = ("listen_events", "song_meta", "log_json", "song_json", "event_paths")
+LANDED = ("listen_events", "song_meta", "log_json", "song_json", "late_song_json", "event_paths")
 
 
 def _norm(v):

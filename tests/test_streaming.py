@@ -7,8 +7,10 @@ import json
 import os
 from collections import Counter
 
-from starmart.schema import LOG_LINES, STAGING_EVENTS
-from starmart.streaming import log_stream
+import pytest
+
+from starmart.schema import LOG_LINES, SONG_FILES, STAGING_EVENTS, STAGING_SONGS
+from starmart.streaming import log_stream, songplay_stream
 
 PATHS = [f"$['{f.name}']" for f in STAGING_EVENTS.fields]
 MIN = 60_000
@@ -106,3 +108,61 @@ def test_late_line_merges_sessions(spark, scratch_dir):
     # User 1: 0, 10, then late 35, 60, 85, then 100 minutes chain into one
     # session (every gap under 30); 200 stands alone. User 2: 5 and 90 are two.
     assert got == [(1, 1, 1), (1, 6, 6), (2, 1, 0), (2, 1, 1)]
+
+
+def _song(song_id, title, length=100.5, artist_id="AR1"):
+    return json.dumps({"song_id": song_id, "artist_id": artist_id, "artist_name": "Ana",
+                       "title": title, "duration": length, "year": 2001, "num_songs": 1})
+
+
+# Made-up song files. "Two" comes in two versions, one song has no id, one body is cut off.
+SONGS = [("song_data/a.json", _song("SO1", "One")), ("song_data/b.json", _song("SO2", "Two")),
+         ("song_data/b.json", _song("SO3", "Two")), ("song_data/c.json", _song(None, "One")),
+         ("song_data/d.json", '{"song_id": "SO4", "title": ')]
+
+
+@pytest.mark.parametrize("songs_first", [True, False])
+def test_songplays_do_not_depend_on_the_order_of_arrival(spark, scratch_dir, songs_first):
+    root = os.path.join(scratch_dir, f"stream_songplays_{songs_first}")
+    modified = dt.datetime(2018, 11, 24)
+    spark.createDataFrame([("SO9", "AR9", "Ana", "One", 100.5)],
+                          "song_id string, artist_id string, artist_name string, title string, "
+                          "duration double").write.parquet(os.path.join(root, "catalog"))
+
+    def land_lines():
+        for i, delivery in enumerate([*DELIVERIES, DELIVERIES[0]]):
+            _land(spark, os.path.join(root, "lines"), i, *delivery)
+
+    def land_songs():
+        spark.createDataFrame([(path, modified, body) for path, body in SONGS + SONGS[:1]],
+                              SONG_FILES).write.parquet(os.path.join(root, "bodies", "000"))
+
+    for name, schema in (("lines", LOG_LINES), ("bodies", SONG_FILES)):
+        spark.createDataFrame([], schema).write.parquet(os.path.join(root, name, "empty"))
+    for land in ((land_songs, land_lines) if songs_first else (land_lines, land_songs)):
+        land()
+        lines = (spark.readStream.schema(LOG_LINES).option("maxFilesPerTrigger", 3)
+                 .parquet(os.path.join(root, "lines", "*")))
+        bodies = spark.readStream.schema(SONG_FILES).parquet(os.path.join(root, "bodies", "*"))
+        catalog = spark.readStream.schema(STAGING_SONGS).parquet(os.path.join(root, "catalog"))
+        for query in songplay_stream.start_songplays(
+                lines, PATHS, bodies, catalog, os.path.join(root, "out"),
+                os.path.join(root, "checkpoint")):
+            query.awaitTermination()
+
+    ids = {"One": ["SO1", "SO9", None], "Two": ["SO2", "SO3"]}
+    expected = {(e["ts"] // 1000, int(e["userId"]), song_id) for e in _good_events()
+                if e["page"] == "NextSong" for song_id in ids[e["song"]]}
+    epoch = dt.datetime(1970, 1, 1)
+
+    def keys(rows):
+        return sorted((int((r.start_time - epoch).total_seconds()), r.user_id, r.song_id)
+                      for r in rows)
+    out = os.path.join(root, "out")
+    assert keys(songplay_stream.read_songplays(spark, out).collect()) == sorted(
+        k for k in expected if k[2])
+    assert len(spark.read.parquet(os.path.join(out, "incomplete")).collect()) == sum(
+        k[2] is None for k in expected)
+    bad = spark.read.parquet(os.path.join(out, "quarantine")).collect()
+    assert sorted((r.file_path, r.line_no, r.reason) for r in bad) == [
+        (DELIVERIES[2][0], 4, "not_json"), ("song_data/d.json", 1, "not_json")]
