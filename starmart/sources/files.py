@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import DEFAULT_BROADCAST_BYTES, estimated_bytes
+from starmart.session import materialize
 
-def read_log_files(spark: SparkSession, prefix: str) -> DataFrame:
+
+def read_log_files(spark: SparkSession, prefix: str,
+                   broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """One row per text line of every log file under ``prefix``:
     (file_path, line_no from 1, modified_at, line). Blank lines are skipped
     but keep their numbers.
@@ -19,8 +23,10 @@ def read_log_files(spark: SparkSession, prefix: str) -> DataFrame:
     Files are read line by line and split like any text input, so one very
     large file is read by many tasks. A line's number is the number of lines
     in the file's earlier splits plus its position in its own split: each
-    split is counted once (one row per split, a bounded table that is
-    broadcast), and the file scan is deterministic, so both passes agree.
+    split is counted once, when this function is called, and the file scan is
+    deterministic, so both passes agree. The counts (one row per split) are
+    stored and measured: up to ``broadcast_bytes`` they are broadcast, beyond
+    that the lines are joined to them by a shuffle.
     """
     raw = (spark.read.option("recursiveFileLookup", "true").text(prefix)
            .select(F.col("_metadata.file_path").alias("file_path"),
@@ -33,9 +39,12 @@ def read_log_files(spark: SparkSession, prefix: str) -> DataFrame:
                                                    F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = splits.select("file_path", "_block", "_first",
-                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    numbered = raw.join(F.broadcast(offsets), ["file_path", "_block"])
+    offsets = materialize(splits.select(
+        "file_path", "_block", "_first",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    _, size = estimated_bytes(offsets)
+    how = "broadcast" if size <= broadcast_bytes else "shuffle_merge"
+    numbered = raw.join(offsets.hint(how), ["file_path", "_block"])
     line_no = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int")
     return (numbered.filter(F.col("line") != "")
             .select("file_path", line_no.alias("line_no"), "modified_at", "line"))

@@ -35,7 +35,8 @@ from pyspark.sql import functions as F
 
 from starmart.schema import SPECS, TableSpec
 
-DEFAULT_BUCKETS = 16
+DEFAULT_BUCKETS = 16  # the fewest that are used unless a count is given
+BUCKET_BYTES = 512 * 1024 * 1024  # stored bytes of the source that one bucket should take
 PENDING = "pending_versions"  # tables that a run is publishing together
 # Upper bound of in-memory bytes per stored (compressed Parquet) byte.
 EXPANSION = 8
@@ -70,10 +71,11 @@ class Warehouse:
     """A database of warehouse tables in the session catalog."""
 
     def __init__(self, spark: SparkSession, database: str = "starmart",
-                 location: str | None = None, buckets: int = DEFAULT_BUCKETS):
+                 location: str | None = None, buckets: int | None = None):
         self.spark = spark
         self.database = database
-        self.buckets = buckets
+        self._given_buckets = buckets
+        self._buckets = buckets
         ddl = f"CREATE DATABASE IF NOT EXISTS {_quote(database)}"
         if location:
             ddl += f" LOCATION '{location}'"
@@ -85,7 +87,7 @@ class Warehouse:
 
     @classmethod
     def fresh(cls, spark: SparkSession, prefix: str = "starmart",
-              buckets: int = DEFAULT_BUCKETS) -> "Warehouse":
+              buckets: int | None = None) -> "Warehouse":
         """A new, empty database with a unique name (one per job run)."""
         return cls(spark, f"{prefix}_{uuid.uuid4().hex[:12]}", buckets=buckets)
 
@@ -134,6 +136,28 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE {self.qualified(spec.name)} ({cols}) USING parquet"
                        f"{layout} LOCATION '{path}'")
 
+    @property
+    def buckets(self) -> int:
+        """The bucket count that all bucketed tables share: the one given, else that of
+        the stored tables, else the default."""
+        if self._buckets is None:
+            stored = [self._bucket_count(s.name) for s in SPECS.values()
+                      if s.bucket_by and self.exists(s.name)]
+            self._buckets = next(filter(None, stored), DEFAULT_BUCKETS)
+        return self._buckets
+
+    def fit_buckets(self, source: str, bucket_bytes: int = BUCKET_BYTES) -> int:
+        """Choose the bucket count by the stored size of table ``source``, before all
+        bucketed tables are written anew from it; a count given by the user stays.
+
+        Counts are powers of two, so that they change only when the data doubles.
+        """
+        if self._given_buckets is None:
+            self.spark.sql(f"ANALYZE TABLE {self.qualified(source)} COMPUTE STATISTICS NOSCAN")
+            wanted = -(-(self.size_in_bytes(source) or 0) // bucket_bytes)
+            self._buckets = max(DEFAULT_BUCKETS, 1 << max(wanted - 1, 0).bit_length())
+        return self.buckets
+
     def _bucket_count(self, name: str) -> int | None:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
         for r in rows:

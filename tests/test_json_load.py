@@ -117,8 +117,10 @@ def test_round_trip_through_nested_folders(spark, scratch_dir):
     assert len(listed) == 2 and all(r.byte_size > 0 for r in listed)
 
 
-def test_line_numbers_of_a_file_read_in_many_splits(spark, scratch_dir):
-    root = os.path.join(scratch_dir, "split_log", "log_data", "2018", "11")
+@pytest.mark.parametrize("broadcast_bytes", [1 << 25, 0])
+def test_line_numbers_of_a_file_read_in_many_splits(spark, scratch_dir, broadcast_bytes):
+    folder = os.path.join(scratch_dir, f"split_log_{broadcast_bytes}")
+    root = os.path.join(folder, "log_data", "2018", "11")
     os.makedirs(root)
     texts = [_line(ts=1541903636100 + i, userId=str(i)) for i in range(300)]
     texts[17] = ""                                   # a blank line keeps its number
@@ -126,8 +128,11 @@ def test_line_numbers_of_a_file_read_in_many_splits(spark, scratch_dir):
         f.write("\n".join(texts) + "\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        lines = read_log_files(spark, os.path.join(scratch_dir, "split_log"))
-        assert lines.rdd.getNumPartitions() > 5
+        lines = read_log_files(spark, folder, broadcast_bytes)
+        read = spark.read.option("recursiveFileLookup", "true").text(folder)
+        assert read.rdd.getNumPartitions() > 5
+        if broadcast_bytes:
+            assert lines.rdd.getNumPartitions() > 5
         got = {r.line_no: r.line for r in lines.collect()}
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")

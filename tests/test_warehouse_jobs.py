@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.operators.star import songplay_rows
 from starmart.plans import etl, loads, star
 from starmart.plans.etl import STAR_TABLES, StopRun, run_warehouse_job
-from starmart.schema import SONGPLAY_TUPLE
+from starmart.schema import ARTISTS_SPEC, SONGPLAY_TUPLE
 from starmart.sources.json_load import load_log_lines, path_list
 from starmart.sources.landed import LandedSources, staging_events_from_log
 from starmart.sources.warehouse import Warehouse
@@ -147,3 +147,17 @@ def test_user_merges_do_not_depend_on_batches(spark):
         history = merge_level_history(late_first, part)
     assert _rows(current, CURRENT_COLUMNS) == current_once
     assert _rows(history) == history_once
+
+
+def test_bucket_count_follows_the_size_of_the_log(spark):
+    wh = Warehouse.fresh(spark)
+    assert wh.buckets == 16
+    spark.range(20000).write.saveAsTable(wh.qualified("log"))
+    assert wh.fit_buckets("log") == 16
+    assert wh.fit_buckets("log", bucket_bytes=wh.size_in_bytes("log") // 33) == 64
+    rows = spark.createDataFrame([("AR1", "Ana", None, None, None)], ARTISTS_SPEC.schema)
+    wh.write(ARTISTS_SPEC, rows)
+    later = Warehouse(spark, wh.database)              # takes over the stored count
+    later.write(ARTISTS_SPEC, rows, mode="append")
+    assert later.buckets == 64 and later.read("artists").count() == 2
+    assert Warehouse(spark, wh.database, buckets=8).fit_buckets("log", bucket_bytes=1) == 8
