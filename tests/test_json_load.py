@@ -72,6 +72,13 @@ def test_quarantine_reasons(spark):
     assert len(good) == 2 and good[1].length is None
 
 
+def test_lines_are_parsed_once_under_a_filter(spark, scratch_dir, capsys):
+    path = os.path.join(scratch_dir, "parsed_once")
+    _lines(spark, [_line(), "{"]).write.parquet(path)
+    load_log_lines(spark.read.parquet(path), PATHS, strict=False).explain()
+    assert capsys.readouterr().out.count("parseJson") == 1
+
+
 def test_failed_load_publishes_nothing(spark):
     wh = Warehouse.fresh(spark)
     wh.write(STAGING_EVENTS_SPEC, load_log_lines(_lines(spark, [_line()]), PATHS))
