@@ -193,42 +193,29 @@ def _session_updates(gap_ms: int):
     """The per-user state function. It is self-contained (numpy and pandas
     only), so Python workers need nothing of this package to run it."""
 
-    def merge(sessions: pd.DataFrame) -> pd.DataFrame:
-        # Merge intervals (start, end, events, plays) whose gap is under gap_ms.
-        s = sessions.sort_values(["start", "end"], kind="mergesort").reset_index(drop=True)
-        reach = s["end"].cummax().shift(1)
-        gid = ((s["start"] - reach >= gap_ms) | reach.isna()).cumsum()
-        return (s.groupby(gid).agg(start=("start", "min"), end=("end", "max"),
-                                   events=("events", "sum"), plays=("plays", "sum"))
-                .reset_index(drop=True))
-
     def update(key, batches, state):
-        user = key[0]
-        new = pd.concat(list(batches), ignore_index=True)
-        atoms = pd.DataFrame({"start": new["ts"].astype("int64"), "end": new["ts"].astype("int64"),
-                              "events": np.ones(len(new), dtype="int64"),
-                              "plays": new["is_play"].astype("int64")})
-        if state.exists:
-            starts, ends, events, plays = state.get
-            old = pd.DataFrame({"start": np.asarray(starts, dtype="int64"),
-                                "end": np.asarray(ends, dtype="int64"),
-                                "events": np.asarray(events, dtype="int64"),
-                                "plays": np.asarray(plays, dtype="int64")})
-        else:
-            old = atoms.iloc[0:0]
-        merged = merge(pd.concat([old, atoms], ignore_index=True))
-        cols = ["start", "end", "events", "plays"]
-        old_keys = set(map(tuple, old[cols].to_numpy()))
-        changed = merged[[tuple(r) not in old_keys for r in merged[cols].to_numpy()]]
-        gone = old[~old["start"].isin(merged["start"])]
-        state.update((merged["start"].tolist(), merged["end"].tolist(),
-                      merged["events"].tolist(), merged["plays"].tolist()))
-        out = pd.concat([changed.assign(deleted=False), gone.assign(deleted=True)],
-                        ignore_index=True)
-        if not out.empty:
-            yield pd.DataFrame({"user_id": user, "session_start": out["start"],
-                                "session_end": out["end"], "events": out["events"],
-                                "plays": out["plays"], "deleted": out["deleted"]})
+        new = [(b["ts"].astype("int64").to_numpy(), b["is_play"].astype("int64").to_numpy())
+               for b in batches]
+        ts, is_play = (np.concatenate(c) for c in zip(*new))
+        # Rows: start, end, events, plays; one column per session, ordered by start.
+        old = np.array(state.get if state.exists else [[]] * 4, dtype="int64")
+        atoms = np.stack([ts, ts, np.ones_like(ts), is_play])
+        every = np.concatenate([old, atoms], axis=1)
+        every = every[:, np.argsort(every[0], kind="stable")]
+        # A session starts where the gap to all that came before is gap_ms or more.
+        reach = np.maximum.accumulate(every[1])
+        first = np.flatnonzero(np.append(True, every[0, 1:] - reach[:-1] >= gap_ms))
+        merged = np.stack([every[0, first], np.maximum.reduceat(every[1], first),
+                           np.add.reduceat(every[2], first), np.add.reduceat(every[3], first)])
+        state.update(tuple(merged.tolist()))
+        known = set(zip(*old.tolist()))
+        changed = merged[:, [s not in known for s in zip(*merged.tolist())]]
+        gone = old[:, ~np.isin(old[0], merged[0])]
+        out = np.concatenate([changed, gone], axis=1)
+        if out.size:
+            yield pd.DataFrame({"user_id": key[0], "session_start": out[0], "session_end": out[1],
+                                "events": out[2], "plays": out[3],
+                                "deleted": np.arange(out.shape[1]) >= changed.shape[1]})
     return update
 
 
