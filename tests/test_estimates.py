@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import bisect
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from starmart.plans import approx_reports, graph_reports, models
@@ -164,3 +166,23 @@ def test_songs_with_few_listeners_are_recommended(spark):
     assert {r.user_id: r.song_id for r in got if r.rank == 1 and r.user_id < 10} == {
         user: f"b{user}" for user in range(10)}
     assert len(got) == 3 * 22
+
+
+def test_best_songs_of_a_block_need_little_memory():
+    rng = np.random.default_rng(3)
+    users, songs = rng.normal(size=(2000, 4)).round(1), rng.normal(size=(5000, 4)).round(1)
+    block = pd.concat([
+        pd.DataFrame({"user_id": np.arange(2000.0), "features": list(users)}),
+        pd.DataFrame({"item": np.arange(5000.0), "features": list(songs),
+                      "song_id": [f"s{i}" for i in range(5000)]}),
+        pd.DataFrame({"user_id": np.arange(2000.0), "item": np.arange(2000.0)})])
+    tracemalloc.start()
+    got = models._best_in_block(block, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40e6  # all scores take 80 MB
+    assert len(got) == 6000
+    for user in (0, 127, 128, 1999):
+        scores = users[user] @ songs.T
+        scores[user] = -np.inf
+        assert np.allclose(got[got.user_id == user].score, np.sort(scores)[:-4:-1])
