@@ -77,7 +77,7 @@ def orphans(fact: DataFrame, key: str, dimension: DataFrame, dim_key: str) -> Da
 
 def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orphan fact rows for each of the four dimension links."""
-    star = StarFrames(spark, source_dir)
+    star = StarFrames(spark, source_dir, keep_fact=True)
     links = [("time", "start_time", star.time), ("users", "user_id", star.users),
              ("songs", "song_id", star.songs), ("artists", "artist_id", star.artists)]
     out = None
