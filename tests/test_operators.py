@@ -178,3 +178,13 @@ def test_a_long_chain_is_one_component(spark):
     got = connected_components(links, "node", "via")
     assert got.count() == 2000
     assert [r.group_id for r in got.select("group_id").distinct().collect()] == [0]
+
+
+def test_hot_keys_are_sought_in_the_rows_given_for_it(spark):
+    right = spark.createDataFrame([("a", 1), ("b", 2)], "rk string, v int")
+    keys = spark.createDataFrame([("a",), ("b",)], "k string")
+    # Any row of the left side that is computed during planning would fail the call.
+    left = keys.withColumn("i", F.raise_error(F.lit("computed too early")).cast("int")).withColumn(
+        "k", F.concat("k", F.coalesce(F.col("i").cast("string"), F.lit(""))))
+    joined = balanced_join(left, right, [("k", "rk")], broadcast_bytes=0, keys_from=keys)
+    assert joined.columns == ["k", "i", "rk", "v"]
