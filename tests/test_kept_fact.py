@@ -26,7 +26,8 @@ def landed(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("plan, rows", [
-    (quality.check_foreign_key, 4), (reports.weekly_artist_plays, 1)])
+    (quality.check_foreign_key, 4), (reports.songplays_star_view, 1),
+    (reports.weekly_artist_plays, 1)])
 def test_plan_reads_the_matched_fact(spark, landed, plan, rows):
     found = plan(spark, landed)
     planned = found._jdf.queryExecution().optimizedPlan().toString()
