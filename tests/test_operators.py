@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.operators import graph
 from starmart.operators.graph import connected_components, pagerank
 from starmart.operators.ids import with_dense_ids
 from starmart.operators.joins import balanced_join
@@ -188,3 +189,12 @@ def test_hot_keys_are_sought_in_the_rows_given_for_it(spark):
         "k", F.concat("k", F.coalesce(F.col("i").cast("string"), F.lit(""))))
     joined = balanced_join(left, right, [("k", "rk")], broadcast_bytes=0, keys_from=keys)
     assert joined.columns == ["k", "i", "rk", "v"]
+
+
+def test_pagerank_iterates_over_numbers(spark, monkeypatch):
+    keep, kept = graph.fix_small, []
+    monkeypatch.setattr(graph, "fix_small", lambda df: kept.append(df.dtypes) or keep(df))
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0)], "src string, dst string, weight double")
+    ranks = pagerank(edges, spark.createDataFrame([("a",), ("b",)], "node string"))
+    assert sorted(r.rank for r in ranks.collect()) == [0.5, 0.5]
+    assert kept and not any(kind == "string" for columns in kept for _, kind in columns)
