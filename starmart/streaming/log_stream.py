@@ -21,6 +21,9 @@ Repeated deliveries of a line are dropped by a state-store deduplication on
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pandas as pd
 from pyspark.errors import AnalysisException
@@ -37,6 +40,26 @@ from starmart.sources.json_load import classify
 
 LINE_KEY = ["file_path", "line_no"]
 SESSION_GAP_MS = 30 * 60 * 1000
+ROWS_PER_STATE_TASK = 200_000
+
+
+@contextmanager
+def state_tasks_for(spark: SparkSession, rows: int) -> Iterator[int]:
+    """Streams first started within keep their state in as many tasks as ``rows`` need.
+
+    Each of these tasks loads and stores its state in every micro-batch, so many of them
+    cost more than the work on few rows. There is at least one per core, and there are
+    never more than the session's shuffle partitions. A restart keeps the first number.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    tasks = min(int(before), max(spark.sparkContext.defaultParallelism,
+                                 -(-rows // ROWS_PER_STATE_TASK)))
+    spark.conf.set(name, tasks)
+    try:
+        yield tasks
+    finally:
+        spark.conf.set(name, before)
 
 
 def classified_lines(lines: DataFrame, paths: list[str]) -> DataFrame:

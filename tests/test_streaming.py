@@ -166,3 +166,25 @@ def test_songplays_do_not_depend_on_the_order_of_arrival(spark, scratch_dir, son
     bad = spark.read.parquet(os.path.join(out, "quarantine")).collect()
     assert sorted((r.file_path, r.line_no, r.reason) for r in bad) == [
         (DELIVERIES[2][0], 4, "not_json"), ("song_data/d.json", 1, "not_json")]
+
+
+def test_state_tasks_follow_rows(spark, tmp_path):
+    root, name = str(tmp_path), "spark.sql.shuffle.partitions"
+    before, cores = spark.conf.get(name), spark.sparkContext.defaultParallelism
+    _land(spark, f"{root}/landing", 0, *DELIVERIES[0])
+    stream = spark.readStream.schema(LOG_LINES).parquet(f"{root}/landing/*")
+    spark.conf.set(name, cores + 40)
+    try:
+        with log_stream.state_tasks_for(spark, 5) as few:
+            query = log_stream.start_hourly_song_plays(stream, PATHS, f"{root}/out", f"{root}/state")
+        query.awaitTermination()
+        with log_stream.state_tasks_for(spark, (cores + 7) * log_stream.ROWS_PER_STATE_TASK) as more:
+            pass
+        with log_stream.state_tasks_for(spark, 10 ** 12) as most:
+            pass
+        assert (few, more, most) == (cores, cores + 7, cores + 40)
+        assert spark.conf.get(name) == str(cores + 40)
+    finally:
+        spark.conf.set(name, before)
+    kept = [d for d in os.listdir(f"{root}/state/state/0") if d.isdigit()]
+    assert len(kept) == cores
