@@ -247,34 +247,41 @@ def log_outcomes(log: DataFrame, catalog: DataFrame) -> DataFrame:
     ``unknown_artist``, ``unknown_title``, ``other_length``, ``same_second`` (an earlier
     play gives the same fact rows) or ``loaded``.
     """
-    values = ["artist", "song", "length", "userId", "level", "sessionId", "location", "userAgent"]
-    lines = (log.select("file_path", "line_no", "page", "ts", *values)
-             .dropDuplicates(["file_path", "line_no"]))
-    songs = (catalog.filter("song_id is not null and artist_id is not null")
-             .select("artist_name", "title", "duration").distinct())
+    values = ["userId", "level", "sessionId", "location", "userAgent"]
+    early = (F.when(~F.col("page").eqNullSafe(PLAY_PAGE), "not_a_play")
+             .when(F.col("userId") == "", "no_user"))
+    # Every step below reads the stored lines: the log is shuffled once to find the copies.
+    lines = materialize(log.withColumn("outcome", early).withColumn(
+        "name", F.struct("artist", "song", "length")).select(
+        "file_path", "line_no", "outcome", "ts",
+        *[F.when(F.col("outcome").isNull(), F.col(c)).alias(c) for c in ["name", *values]])
+        .dropDuplicates(["file_path", "line_no"]))
+    songs = materialize(catalog.filter("song_id is not null and artist_id is not null")
+                        .select("artist_name", "title", "duration").distinct())
     # Each (artist, song, length) is looked up once, however often it was played.
-    names = (lines.filter((F.col("page") == PLAY_PAGE) & (F.col("userId") != ""))
-             .select("artist", "song", "length").distinct())
+    names = materialize(lines.filter(F.col("outcome").isNull() & (F.col("userId") != ""))
+                        .select("name.*").distinct())
+    looked_up = names
     for column, on in (("artist_known", MATCH_KEYS[:1]), ("title_known", MATCH_KEYS[:2]),
                        ("length_known", MATCH_KEYS)):
         known = songs.select(*[right for _, right in on]).distinct().withColumn(column, F.lit(True))
-        names = balanced_join(names, known, on, "left").drop(*[right for _, right in on])
+        looked_up = balanced_join(looked_up, known, on, "left", keys_from=names).drop(
+            *[right for _, right in on])
     state = (F.when(F.col("artist_known").isNull(), "unknown_artist")
              .when(F.col("title_known").isNull(), "unknown_title")
              .when(F.col("length_known").isNull(), "other_length").otherwise("matched"))
-    names = names.select(F.struct("artist", "song", "length").alias("name"), state.alias("state"))
-    keyed = lines.withColumn("key", F.to_json(F.struct("artist", "song", "length")))
-    found = balanced_join(keyed, names.select(F.to_json("name").alias("name_key"), "state"),
-                          [("key", "name_key")], "left")
-    outcome = (F.when(F.col("page").eqNullSafe(PLAY_PAGE), F.when(F.col("userId") == "", "no_user")
-                      .otherwise(F.col("state"))).otherwise("not_a_play"))
-    settled = materialize(found.withColumn("outcome", outcome).select(
-        "file_path", "line_no", "ts", *values, "outcome"))
+    states = materialize(looked_up.select(
+        F.struct("artist", "song", "length").alias("known_name"), state.alias("state")))
+    played = lines.filter(F.col("outcome").isNull()).drop("outcome")
+    settled = materialize(balanced_join(played, states, [("name", "known_name")], "left").select(
+        *played.columns, F.col("state").alias("outcome")))
     first = (settled.filter("outcome = 'matched'")
-             .groupBy(F.expr("ts div 1000").alias("second"), *values)
+             .groupBy(F.expr("ts div 1000").alias("second"), "name", *values)
              .agg(F.min(F.struct("ts", "file_path", "line_no")).alias("first"))
              .groupBy("first.file_path").agg(F.count(F.lit(1)).alias("loaded")))
-    counts = settled.groupBy("file_path").pivot("outcome", [
+    outcomes = lines.filter(F.col("outcome").isNotNull()).select("file_path", "outcome").unionByName(
+        settled.select("file_path", "outcome"))
+    counts = outcomes.groupBy("file_path").pivot("outcome", [
         "not_a_play", "no_user", "unknown_artist", "unknown_title", "other_length", "matched"]).count()
     copies = log.groupBy("file_path").agg(F.count(F.lit(1)).alias("landed"))
     per_file = (copies.join(counts, "file_path").join(first, "file_path", "left").fillna(0)
