@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from starmart.plans import log_reports
+from starmart.plans import log_reports, near_matches
 from starmart.session import materialize
 
 LOG = ("file_path string, line_no int, page string, artist string, song string, length double, "
@@ -31,3 +31,9 @@ def test_file_outcomes_search_the_log_for_copies_once(spark, monkeypatch):
     found = {(r.outcome, r.line_count) for r in log_reports.log_outcomes(log, songs).collect()}
     assert found == {("loaded", 1), ("unknown_title", 1), ("not_a_play", 1)}
     assert len(re.findall(r"Relation \[.*\bpage#", "\n".join(stored))) == 1
+
+
+def test_near_pairs_read_stored_plays(spark):
+    pairs = near_matches.near_pairs(*_tables(spark))
+    assert [(r.line_no, r.song_id) for r in pairs.collect()] == [(1, "S1")]
+    assert not re.search(r"\bpage#", _plan(pairs))  # it tells plays from other lines
