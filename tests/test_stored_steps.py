@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from starmart.plans import log_reports, near_matches
+from starmart.plans import changes, log_reports, near_matches
 from starmart.session import materialize
 
 LOG = ("file_path string, line_no int, page string, artist string, song string, length double, "
@@ -37,3 +37,14 @@ def test_near_pairs_read_stored_plays(spark):
     pairs = near_matches.near_pairs(*_tables(spark))
     assert [(r.line_no, r.song_id) for r in pairs.collect()] == [(1, "S1")]
     assert not re.search(r"\bpage#", _plan(pairs))  # it tells plays from other lines
+
+
+def test_replaced_part_meets_the_stored_table_once(spark):
+    stored = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "user_id int, level string")
+    keys = spark.createDataFrame([(2,), (None,)], "user_id int")
+    fresh = spark.createDataFrame([(2, "d")], "user_id int, level string")
+    whole, difference = changes.replaced_part(stored, keys, fresh)
+    assert sorted(map(tuple, whole.collect())) == [(1, "a"), (2, "d")]
+    assert {(r.level, r.side) for r in difference.collect()} == {
+        ("b", "missing"), ("c", "missing"), ("d", "extra")}
+    assert "Join" not in _plan(whole)
